@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunestar.operators import star
-from tunestar.plans import reports
+from tunestar.plans import activity, reports
 from tunestar.sources import tables
 
 
@@ -102,3 +102,65 @@ def weekly_artist_rank_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_by_artist_region(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = tables.song_catalog(spark, data_dir)
     return reports.plays_by_artist_region(_fact(spark, data_dir), star.build_artists(catalog))
+
+
+# -- listener activity -------------------------------------------------------
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_active_users(tables.play_log(spark, data_dir))
+
+
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_active_users(tables.play_log(spark, data_dir))
+
+
+def listening_time_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.listening_time_per_user(tables.play_log(spark, data_dir))
+
+
+def user_agent_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_agent_platforms(tables.play_log(spark, data_dir))
+
+
+def error_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.error_rate_by_hour(tables.play_log(spark, data_dir))
+
+
+def location_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.location_trends(tables.play_log(spark, data_dir))
+
+
+def new_listener_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.new_listener_daily(tables.play_log(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.retention_cohorts(tables.play_log(spark, data_dir))
+
+
+def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.churned_users(tables.play_log(spark, data_dir))
+
+
+def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.upgrade_funnel(tables.play_log(spark, data_dir))
+
+
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.late_event_report(tables.play_log(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.session_summary(tables.play_log(spark, data_dir))
+
+
+def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.sessionize_by_inactivity(tables.play_log(spark, data_dir))
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_level_history(tables.play_log(spark, data_dir))
+
+
+def skip_rate_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.skip_rate_by_song(tables.play_log(spark, data_dir))
