@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunestar.operators import star
-from tunestar.plans import activity, reports
+from tunestar.plans import activity, quality, reports
+from tunestar.session import scratch_path
 from tunestar.sources import tables
 
 
@@ -164,3 +165,64 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skip_rate_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.skip_rate_by_song(tables.play_log(spark, data_dir))
+
+
+# -- data quality ------------------------------------------------------------
+
+def dedupe_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """De-duplicate the staged log and write it; returns the written table."""
+    out = scratch_path(spark, "play_log_deduped")
+    quality.dedupe_event_log(tables.play_log(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def validate_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write breaking rows to a quarantine (with the rule name) and count them per rule."""
+    events = tables.play_log(spark, data_dir)
+    rules = quality.event_rules(events)
+    _, violations = quality.validate_event_log(events)
+    out = scratch_path(spark, "event_quarantine")
+    violations.write.parquet(out)
+    return quality.counts_from_violations(spark.read.parquet(out), list(rules))
+
+
+def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_catalog(tables.song_catalog(spark, data_dir))
+
+
+def artist_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.artist_identity_conflicts(tables.song_catalog(spark, data_dir))
+
+
+def song_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.song_id_conflicts(tables.song_catalog(spark, data_dir))
+
+
+def _built_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    events, catalog = _star_inputs(spark, data_dir)
+    fact = star.build_songplays(events, catalog)
+    return {
+        "songplays": fact,
+        "users": star.build_users(events),
+        "songs": star.build_songs(catalog),
+        "artists": star.build_artists(catalog),
+        "time": star.build_time(fact),
+    }
+
+
+def referential_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _built_star(spark, data_dir)
+    return quality.referential_integrity_check(t["songplays"], t["users"], t["songs"], t["artists"], t["time"])
+
+
+def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_duplicate_keys(_built_star(spark, data_dir))
+
+
+def enforce_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.required_null_counts(_built_star(spark, data_dir))
+
+
+def unmatched_play_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, catalog = _star_inputs(spark, data_dir)
+    return quality.unmatched_play_reasons(events, catalog)
