@@ -9,9 +9,10 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunestar.operators import star
-from tunestar.plans import activity, quality, reports
+from tunestar.plans import activity, pipeline, quality, reports
 from tunestar.session import scratch_path
 from tunestar.sources import tables
 
@@ -226,3 +227,52 @@ def enforce_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_play_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     events, catalog = _star_inputs(spark, data_dir)
     return quality.unmatched_play_reasons(events, catalog)
+
+
+# -- loading and the warehouse -------------------------------------------------
+
+def load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw event lines into a fresh warehouse; returns the staged good rows."""
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    pipeline.load_event_lines(wh, tables.log_lines(spark, data_dir))
+    return wh.table("staging_events")
+
+
+def load_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw catalog files into a fresh warehouse; returns the staged good records."""
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    pipeline.load_catalog_files(wh, tables.catalog_files(spark, data_dir))
+    return wh.table("staging_songs")
+
+
+def incremental_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the event lines twice incrementally; the second run finds no new file."""
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    lines = tables.log_lines(spark, data_dir)
+    pipeline.load_new_event_files(wh, lines, run="first")
+    pipeline.load_new_event_files(wh, lines, run="second")
+    return wh.table("staging_events").select(
+        "src_file", "line_no", "ts", "userId", "sessionId", "page", "song", "artist", "length", "level"
+    )
+
+
+def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the five star tables of a fresh warehouse from the staged tables."""
+    events, catalog = _star_inputs(spark, data_dir)
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    return pipeline.populate_star(wh, events, catalog)
+
+
+def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven table counts: the staged tables as given plus the star tables populate_star writes."""
+    events, catalog = _star_inputs(spark, data_dir)
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    star_counts = pipeline.populate_star(wh, events, catalog).select("table_name", "row_count")
+    staged = events.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("staging_events").alias("table_name"), "row_count"
+    ).unionByName(
+        catalog.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit("staging_songs").alias("table_name"), "row_count"
+        )
+    )
+    return staged.unionByName(star_counts)

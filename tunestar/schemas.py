@@ -85,3 +85,14 @@ REQUIRED_COLUMNS = {
     "artists": ("artist_id", "name"),
     "time": ("start_time",),
 }
+
+# Bookkeeping tables of the loaders.
+EVENT_QUARANTINE = _schema(("src_file", S), ("line_no", I), ("line", S), ("reason", S))
+SONG_QUARANTINE = _schema(("path", S), ("body", S), ("reason", S))
+LOADED_FILES = _schema(("src_file", S))
+
+LOAD_TABLES = {
+    "event_quarantine": EVENT_QUARANTINE,
+    "song_quarantine": SONG_QUARANTINE,
+    "loaded_files": LOADED_FILES,
+}

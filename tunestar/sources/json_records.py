@@ -71,7 +71,9 @@ def parse_json_records(
             F.try_variant_get(v, "$", "double").alias("dbl"),
         ),
     )
-    one = F.schema_of_variant(obj).startswith("OBJECT") & F.variant_get("_w", "$[1]", "variant").isNull()
+    one = F.coalesce(
+        F.schema_of_variant(obj).startswith("OBJECT") & F.variant_get("_w", "$[1]", "variant").isNull(), F.lit(False)
+    )
     d = d.select(*keep, F.col("_w").isNull().alias("_invalid"), one.alias("_one"), summary.alias("_k"))
     typed, flags = [], []
     for i, (name, kind) in enumerate(fields):

@@ -29,7 +29,7 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole by one task and split on newlines, so line numbers
     are exact; log files are hourly or daily, so a file fits one task.
     """
-    raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+    raw = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     return raw.select(
         F.col("_metadata.file_path").alias("src_file"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "line"),
@@ -38,7 +38,7 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
     """One (path, body) row per file under ``folder`` (recursively)."""
-    raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+    raw = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
