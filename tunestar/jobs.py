@@ -8,13 +8,15 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators import star
-from tunestar.plans import activity, pipeline, quality, reports
+from tunestar.plans import activity, approximate, dimensions, layouts, pipeline, quality, reports
 from tunestar.session import scratch_path
-from tunestar.sources import tables
+from tunestar.sources import loaders, tables
 
 
 def _star_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -276,3 +278,77 @@ def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return staged.unionByName(star_counts)
+
+
+# -- layouts -------------------------------------------------------------------
+
+def write_plays_sorted_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact range-clustered on start_time; returns plays per day read back."""
+    stored = layouts.write_sorted(build_songplays(spark, data_dir), scratch_path(spark, "songplays_sorted"), "start_time")
+    return stored.groupBy(F.to_date("start_time").alias("day")).agg(F.count(F.lit(1)).alias("plays"))
+
+
+def write_plays_bucketed(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """Store fact and time bucketed on start_time; their join then needs no shuffle."""
+    fact = build_songplays(spark, data_dir)
+    stored = layouts.write_bucketed(
+        spark, {"songplays": fact, "time": star.build_time(fact)}, "start_time", buckets,
+        scratch_path(spark, "bucketed"),
+    )
+    joined = stored["songplays"].join(stored["time"], "start_time")
+    return joined.groupBy("hour").agg(F.count(F.lit(1)).alias("plays"))
+
+
+def write_star_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five star tables as partitioned Parquet folders; rows per folder."""
+    return layouts.star_partitioned(_built_star(spark, data_dir), scratch_path(spark, "star"))
+
+
+def reload_day(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Store the fact by day, then rebuild one day twice; returns plays per day."""
+    events, catalog = _star_inputs(spark, data_dir)
+    path = scratch_path(spark, "songplays_by_day")
+    layouts.write_fact_by_day(star.build_songplays(events, catalog), path)
+    layouts.reload_day(events, catalog, path, day)
+    stored = layouts.reload_day(events, catalog, path, day)
+    return stored.groupBy("day").agg(F.count(F.lit(1)).alias("plays"))
+
+
+# -- dimensions ----------------------------------------------------------------
+
+def upsert_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge plays into the earlier listener dimension, twice; the rerun changes nothing."""
+    events = tables.play_log(spark, data_dir)
+    first = scratch_path(spark, "users_v1")
+    dimensions.upsert_users(tables.user_snapshot(spark, data_dir), events).write.parquet(first)
+    second = scratch_path(spark, "users_v2")
+    dimensions.upsert_users(spark.read.parquet(first), events).write.parquet(second)
+    return spark.read.parquet(second)
+
+
+def merge_catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply delivered catalog files to the song dimension, twice; the rerun changes nothing."""
+    delivered = loaders.good_songs(loaders.parse_catalog_files(tables.catalog_files(spark, data_dir)))
+    first = scratch_path(spark, "songs_v1")
+    dimensions.merge_songs(star.build_songs(tables.song_catalog(spark, data_dir)), delivered).write.parquet(first)
+    second = scratch_path(spark, "songs_v2")
+    dimensions.merge_songs(spark.read.parquet(first), delivered).write.parquet(second)
+    return spark.read.parquet(second)
+
+
+# -- approximate aggregates ----------------------------------------------------
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_daily_active_users(tables.play_log(spark, data_dir))
+
+
+def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_listeners_per_song(_fact(spark, data_dir))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.heavy_hitter_songs(_fact(spark, data_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.session_length_quantiles(tables.play_log(spark, data_dir))
