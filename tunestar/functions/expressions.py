@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 __all__ = [
     "col_of",
@@ -114,7 +115,7 @@ def file_day(path: str | Column = "src_file") -> Column:
     return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc_trim_lower(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
 

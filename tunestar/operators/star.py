@@ -23,17 +23,22 @@ def plays(events: DataFrame) -> DataFrame:
     return events.where(is_play())
 
 
-def match_catalog(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_catalog(events: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every play, left-joined to each catalog record with equal title, artist and duration.
 
-    Equality is exact (case, blanks and Unicode form matter) and NULL never
+    ``keep`` names extra event columns to carry along.  Equality is exact (case, blanks and Unicode form matter) and NULL never
     matches.  Repeated plays and repeated catalog records both multiply.
     The catalog is broadcast only when Spark's size estimate allows it; beyond
     that it is a sort-merge join whose skewed partitions (a hit song) adaptive
     execution splits.
     """
-    p = plays(events).select(
-        "ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist", "length"
+    return join_catalog(plays(events), catalog, keep)
+
+
+def join_catalog(play_rows: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The catalog join of :func:`match_catalog` for rows already filtered to plays."""
+    p = play_rows.select(
+        *keep, "ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist", "length"
     )
     c = catalog.select(
         F.col("title").alias("_title"),

@@ -169,6 +169,15 @@ class Warehouse:
         if entries:
             self._record(entries)
 
+    def replace(self, name: str, batch: Batch, run: str | None = None, step: str | None = None) -> None:
+        """Make ``batch`` the table's only contents, atomically, in one commit record."""
+        entries = [{"kind": "reset", "table_name": name}]
+        entries.append({"kind": "batch", "run": run, "step": step, "table_name": batch.table_name,
+                        "batch": batch.batch, "rows": batch.rows, "max_id": batch.max_id})
+        if step is not None:
+            entries.append({"kind": "step", "run": run, "step": step})
+        self._record(entries)
+
     def append(self, name: str, df: DataFrame, id_column: str | None = None) -> Batch:
         batch = self.write_batch(name, df, id_column)
         self.commit([batch])

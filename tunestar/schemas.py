@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 
-def _schema(*fields: tuple[str, object]) -> StructType:
+def table_schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, kind, True) for name, kind in fields])
 
 
@@ -31,7 +31,7 @@ EVENT_FIELDS = (
     ("page", S), ("registration", L), ("sessionId", L), ("song", S), ("status", I),
     ("ts", L), ("userAgent", S), ("userId", L),
 )
-STAGING_EVENTS = _schema(*EVENT_FIELDS, ("src_file", S))
+STAGING_EVENTS = table_schema(*EVENT_FIELDS, ("src_file", S))
 
 # The 10 fields of a catalog record, in the catalog's order.
 CATALOG_FIELDS = (
@@ -39,23 +39,23 @@ CATALOG_FIELDS = (
     ("artist_location", S), ("artist_name", S), ("song_id", S), ("title", S),
     ("duration", D), ("year", I),
 )
-STAGING_SONGS = _schema(*CATALOG_FIELDS, ("src_file", S))
+STAGING_SONGS = table_schema(*CATALOG_FIELDS, ("src_file", S))
 
-SONGPLAYS = _schema(
+SONGPLAYS = table_schema(
     ("songplay_id", L), ("start_time", T), ("user_id", L), ("level", S), ("song_id", S),
     ("artist_id", S), ("session_id", L), ("location", S), ("user_agent", S),
 )
-USERS = _schema(("user_id", L), ("first_name", S), ("last_name", S), ("gender", S), ("level", S))
-SONGS = _schema(("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", D))
-ARTISTS = _schema(("artist_id", S), ("name", S), ("location", S), ("latitude", D), ("longitude", D))
-TIME = _schema(
+USERS = table_schema(("user_id", L), ("first_name", S), ("last_name", S), ("gender", S), ("level", S))
+SONGS = table_schema(("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", D))
+ARTISTS = table_schema(("artist_id", S), ("name", S), ("location", S), ("latitude", D), ("longitude", D))
+TIME = table_schema(
     ("start_time", T), ("hour", I), ("day", I), ("week", I), ("month", I), ("year", I),
     ("weekday", I),
 )
 
 # Staging tables as the JSON loaders fill them: each row keeps where it came from.
-LOADED_EVENTS = _schema(*EVENT_FIELDS, ("src_file", S), ("line_no", I))
-LOADED_SONGS = _schema(*CATALOG_FIELDS, ("path", S))
+LOADED_EVENTS = table_schema(*EVENT_FIELDS, ("src_file", S), ("line_no", I))
+LOADED_SONGS = table_schema(*CATALOG_FIELDS, ("path", S))
 
 WAREHOUSE_TABLES = {
     "staging_events": LOADED_EVENTS,
@@ -87,9 +87,9 @@ REQUIRED_COLUMNS = {
 }
 
 # Bookkeeping tables of the loaders.
-EVENT_QUARANTINE = _schema(("src_file", S), ("line_no", I), ("line", S), ("reason", S))
-SONG_QUARANTINE = _schema(("path", S), ("body", S), ("reason", S))
-LOADED_FILES = _schema(("src_file", S))
+EVENT_QUARANTINE = table_schema(("src_file", S), ("line_no", I), ("line", S), ("reason", S))
+SONG_QUARANTINE = table_schema(("path", S), ("body", S), ("reason", S))
+LOADED_FILES = table_schema(("src_file", S))
 
 LOAD_TABLES = {
     "event_quarantine": EVENT_QUARANTINE,
