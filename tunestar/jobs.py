@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators import star
-from tunestar.plans import activity, approximate, dimensions, layouts, pipeline, quality, reports
+from tunestar.plans import activity, approximate, dimensions, graphs, layouts, pipeline, quality, reports
 from tunestar.session import scratch_path
 from tunestar.sources import loaders, tables
 
@@ -352,3 +352,13 @@ def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.session_length_quantiles(tables.play_log(spark, data_dir))
+
+
+# -- co-listening ----------------------------------------------------------------
+
+def artist_co_listen_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.artist_co_listen_rank(_fact(spark, data_dir))
+
+
+def song_co_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.song_co_plays(_fact(spark, data_dir))
