@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators import star
-from tunestar.plans import activity, approximate, dimensions, graphs, layouts, pipeline, quality, reports
+from tunestar.plans import activity, approximate, dimensions, graphs, layouts, pipeline, quality, reports, similarity
 from tunestar.session import scratch_path
 from tunestar.sources import loaders, tables
 
@@ -362,3 +362,7 @@ def artist_co_listen_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_co_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.song_co_plays(_fact(spark, data_dir))
+
+
+def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_listeners(_fact(spark, data_dir))
