@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators import star
-from tunestar.plans import activity, approximate, dimensions, graphs, layouts, pipeline, quality, reports, similarity
+from tunestar.plans import (
+    activity,
+    approximate,
+    dimensions,
+    graphs,
+    layouts,
+    models,
+    pipeline,
+    quality,
+    reports,
+    similarity,
+)
 from tunestar.session import scratch_path
 from tunestar.sources import loaders, tables
 
@@ -366,3 +377,21 @@ def song_co_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_listeners(_fact(spark, data_dir))
+
+
+# -- learned models --------------------------------------------------------------
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.churn_prediction(tables.play_log(spark, data_dir))
+
+
+def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.listener_segments(tables.play_log(spark, data_dir))
+
+
+def level_upgrade_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.level_upgrade_prediction(tables.play_log(spark, data_dir))
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.song_recommendations(_fact(spark, data_dir))
