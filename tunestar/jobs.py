@@ -17,6 +17,7 @@ from tunestar.operators import star
 from tunestar.plans import (
     activity,
     approximate,
+    blocks,
     dimensions,
     graphs,
     layouts,
@@ -395,3 +396,144 @@ def level_upgrade_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.song_recommendations(_fact(spark, data_dir))
+
+
+# -- building blocks ---------------------------------------------------------------
+
+EVENT_PATHS = [f"$['{name}']" for name in loaders.EVENT_COLUMNS]
+
+
+def load_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event lines loaded through an explicit JSON path per column (the nth path fills the nth column)."""
+    parsed = loaders.parse_event_lines(tables.log_lines(spark, data_dir), paths=EVENT_PATHS)
+    return loaders.good_events(parsed)
+
+
+def load_json_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog files loaded by matching keys to column names."""
+    return loaders.good_songs(loaders.parse_catalog_files(tables.catalog_files(spark, data_dir)))
+
+
+def _counts_with_existence(wh) -> DataFrame:
+    rows = [(n, wh.exists(n), wh.row_count(n) if wh.exists(n) else None) for n in pipeline.SEVEN_TABLES]
+    return wh.spark.createDataFrame(rows, "table_name string, exists boolean, row_count bigint")
+
+
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the seven tables in a fresh warehouse; all exist and are empty."""
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.create(pipeline.SEVEN_TABLES)
+    return _counts_with_existence(wh)
+
+
+def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a fresh warehouse's star tables, then drop all seven tables."""
+    events, catalog = _star_inputs(spark, data_dir)
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    pipeline.populate_star(wh, events, catalog)
+    wh.drop(pipeline.SEVEN_TABLES)
+    return _counts_with_existence(wh)
+
+
+def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a fresh warehouse's star tables, then reset it: seven empty tables."""
+    events, catalog = _star_inputs(spark, data_dir)
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    pipeline.populate_star(wh, events, catalog)
+    return pipeline.reset_warehouse(wh)
+
+
+def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the listener rows twice by position; the table holds both copies."""
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    users = star.build_users(tables.play_log(spark, data_dir))
+    wh.insert("users", users)
+    wh.insert("users", users)
+    return wh.table("users")
+
+
+def assign_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact row count next to its count of distinct surrogate ids (equal: ids are unique)."""
+    fact = build_songplays(spark, data_dir)
+    return fact.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("songplay_id").alias("distinct_ids"))
+
+
+def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows passed through the required-column guard (a NULL would fail the job)."""
+    from tunestar.plans.warehouse import enforce_required
+
+    return enforce_required(build_songplays(spark, data_dir).drop("songplay_id"), "songplays")
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load event lines, then catalog files, into a fresh warehouse's staging tables."""
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    pipeline.load_event_lines(wh, tables.log_lines(spark, data_dir))
+    pipeline.load_catalog_files(wh, tables.catalog_files(spark, data_dir))
+    return wh.row_counts(pipeline.LOAD_STEPS)
+
+
+def _events_block(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(tables.play_log(spark, data_dir))
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _fact_block(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(_fact(spark, data_dir))
+    job.__doc__ = fn.__doc__
+    return job
+
+
+project_rename = _events_block(blocks.project_rename)
+filter_plays = _events_block(blocks.filter_plays)
+distinct_rows = _events_block(blocks.distinct_rows)
+count_rows = _events_block(blocks.count_rows)
+group_count = _events_block(blocks.group_count)
+count_distinct = _events_block(blocks.count_distinct)
+group_avg = _events_block(blocks.group_avg)
+epoch_ms_to_timestamp = _events_block(blocks.epoch_ms_to_timestamp)
+multi_count_distinct = _fact_block(blocks.multi_count_distinct)
+conditional_rate = _fact_block(blocks.conditional_rate)
+having_filter = _fact_block(blocks.having_filter)
+order_by = _fact_block(blocks.order_by)
+top_k = _fact_block(blocks.top_k)
+float_ratio = _fact_block(blocks.float_ratio)
+round_value = _fact_block(blocks.round_value)
+case_when = _fact_block(blocks.case_when)
+
+
+def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return blocks.filter_not_null(tables.song_catalog(spark, data_dir))
+
+
+def join_left_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, catalog = _star_inputs(spark, data_dir)
+    return blocks.join_left_catalog(events, catalog)
+
+
+def join_star_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalog = tables.song_catalog(spark, data_dir)
+    return blocks.join_star(_fact(spark, data_dir), star.build_songs(catalog), star.build_artists(catalog))
+
+
+def join_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = _fact(spark, data_dir)
+    return blocks.join_time(fact, star.build_time(fact))
+
+
+def _part_job(part: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return blocks.extract_part(tables.play_log(spark, data_dir), part)
+    job.__doc__ = f"Each distinct play second with its UTC {part}."
+    return job
+
+
+extract_hour = _part_job("hour")
+extract_day = _part_job("day")
+extract_week = _part_job("week")
+extract_month = _part_job("month")
+extract_year = _part_job("year")
+extract_weekday = _part_job("weekday")

@@ -109,15 +109,41 @@ class Warehouse:
         for c in self._commits():
             if c["table_name"] != table:
                 continue
-            if c["kind"] == "reset":
+            if c["kind"] in ("reset", "drop", "create"):
                 live = []
             elif c["kind"] == "batch":
                 live.append(c)
         return live
 
+    def exists(self, name: str) -> bool:
+        """False after a drop until the table is created or written again."""
+        state = True
+        for c in self._commits():
+            if c["table_name"] == name and c["kind"] in ("drop", "create", "batch"):
+                state = c["kind"] != "drop"
+        return state
+
+    def create(self, names: Iterable[str] | None = None) -> None:
+        """Create the tables empty (an existing table is emptied)."""
+        names = list(self.schemas) if names is None else list(names)
+        self._record([{"kind": "create", "table_name": n} for n in names])
+
+    def drop(self, names: Iterable[str] | None = None) -> None:
+        names = list(self.schemas) if names is None else list(names)
+        self._record([{"kind": "drop", "table_name": n} for n in names])
+
+    def insert(self, name: str, df: DataFrame) -> Batch:
+        """Append rows matched to the table's columns by position, as INSERT INTO does."""
+        target = self.schemas[name].fieldNames()
+        if len(df.columns) != len(target):
+            raise ValueError(f"{len(df.columns)} columns for {len(target)} in {name}")
+        return self.append(name, df.toDF(*target))
+
     # -- reading ------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         """The committed rows of a table (empty, with its schema, when it has none)."""
+        if not self.exists(name):
+            raise KeyError(f"table {name} was dropped")
         schema = self.schemas[name]
         paths = [f"{self.root}/{name}/batch={b['batch']}" for b in self._live_batches(name)]
         if not paths:

@@ -49,19 +49,30 @@ def _typed(info: Column, kind: DataType) -> tuple[Column, Column]:
 
 
 def parse_json_records(
-    df: DataFrame, text_col: str, fields: Sequence[tuple[str, DataType]], required: Sequence[str] = ()
+    df: DataFrame,
+    text_col: str,
+    fields: Sequence[tuple[str, DataType]],
+    required: Sequence[str] = (),
+    paths: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add one typed column per field and ``_reason`` (NULL for a good record).
 
-    ``required`` columns must be non-NULL after parsing.  Every key is summarized
+    ``required`` columns must be non-NULL after parsing.  ``paths`` optionally
+    gives a JSON path per field, in field order (``$['a']['b'][1]``); by default
+    each field is read from the top-level key of its own name.  A path list of
+    another length is rejected before any data is read.  Every key is summarized
     by one shared lambda (its type name, text, decimal and double readings),
     which keeps the generated code of the stage small for wide records.
     """
+    if paths is None:
+        paths = [f'$["{name}"]' for name, _ in fields]
+    elif len(paths) != len(fields):
+        raise ValueError(f"{len(paths)} JSON paths for {len(fields)} columns")
     keep = list(df.columns)
     w = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")))
     d = df.select(*keep, w.alias("_w"))
     obj = F.variant_get("_w", "$[0]", "variant")
-    values = F.array(*[F.variant_get(obj, f'$["{name}"]', "variant") for name, _ in fields])
+    values = F.array(*[F.variant_get(obj, path, "variant") for path in paths])
     summary = F.transform(
         values,
         lambda v: F.struct(

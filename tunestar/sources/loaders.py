@@ -42,13 +42,14 @@ def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
-def parse_event_lines(lines: DataFrame) -> DataFrame:
+def parse_event_lines(lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """Typed event columns plus src_file, line_no and ``_reason`` (NULL when good).
 
-    Blank lines are dropped; a line without ts or page is bad.
+    Blank lines are dropped; a line without ts or page is bad.  ``paths``
+    optionally maps each of the 18 columns, in order, to a JSON path.
     """
     non_blank = lines.where(~F.col("line").rlike(r"^\s*$"))
-    parsed = parse_json_records(non_blank, "line", EVENT_FIELDS, required=("ts", "page"))
+    parsed = parse_json_records(non_blank, "line", EVENT_FIELDS, required=("ts", "page"), paths=paths)
     return parsed.select(*EVENT_COLUMNS, "src_file", "line_no", "line", REASON)
 
 
