@@ -28,26 +28,51 @@ REASON = "_reason"
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"
 
 
-def _typed(info: Column, kind: DataType) -> tuple[Column, Column]:
-    """(typed value, is_bad) from one key's summary struct (t, s, dec, dbl)."""
-    t = info["t"]
-    present = t.isNotNull() & (t != "VOID")
-    is_str = t == "STRING"
-    empty = is_str & (info["s"] == "")
-    usable = t.rlike(_NUMERIC) | (is_str & ~empty)
+def _kind(kind: DataType) -> str:
     if isinstance(kind, StringType):
-        return F.when(is_str, info["s"]), present & ~is_str
-    if isinstance(kind, (IntegerType, LongType)):
-        dec = F.when(usable, info["dec"])
-        target = "int" if isinstance(kind, IntegerType) else "bigint"
-        value = F.when(dec == F.floor(dec), dec.try_cast(target))
-        return value, present & ~empty & value.isNull()
+        return "string"
+    if isinstance(kind, IntegerType):
+        return "int"
+    if isinstance(kind, LongType):
+        return "bigint"
     if isinstance(kind, DoubleType):
-        value = F.when(usable, info["dbl"])
-        return value, present & ~empty & value.isNull()
+        return "double"
     raise TypeError(f"unsupported column type {kind}")
 
 
+def _read_key(e: Column) -> Column:
+    """Typed readings and verdicts for one key: e = struct(name, kind, required, v)."""
+    v, kind = e["v"], e["kind"]
+    t = F.schema_of_variant(v)
+    text = F.try_variant_get(v, "$", "string")
+    present = t.isNotNull() & (t != "VOID")
+    is_str = F.coalesce(t == "STRING", F.lit(False))
+    empty = is_str & (text == "")
+    usable = F.coalesce(t.rlike(_NUMERIC), F.lit(False)) | (is_str & ~empty)
+    dec = F.when(usable, F.try_variant_get(v, "$", "decimal(38,9)"))
+    whole = F.when(dec == F.floor(dec), dec)
+    as_int = whole.try_cast("int")
+    as_long = whole.try_cast("bigint")
+    as_double = F.when(usable, F.try_variant_get(v, "$", "double"))
+    str_value = F.when(is_str, text)
+    bad = (
+        F.when(kind == "string", present & ~is_str)
+        .when(kind == "int", present & ~empty & as_int.isNull())
+        .when(kind == "bigint", present & ~empty & as_long.isNull())
+        .otherwise(present & ~empty & as_double.isNull())
+    )
+    missing = e["required"] & (
+        F.when(kind == "string", str_value.isNull())
+        .when(kind == "int", as_int.isNull())
+        .when(kind == "bigint", as_long.isNull())
+        .otherwise(as_double.isNull())
+    )
+    return F.struct(
+        e["name"].alias("name"), str_value.alias("s"), as_int.alias("i"), as_long.alias("l"),
+        as_double.alias("d"), bad.alias("bad"), missing.alias("missing"),
+    )
+
+
 def parse_json_records(
     df: DataFrame,
     text_col: str,
@@ -60,9 +85,12 @@ def parse_json_records(
     ``required`` columns must be non-NULL after parsing.  ``paths`` optionally
     gives a JSON path per field, in field order (``$['a']['b'][1]``); by default
     each field is read from the top-level key of its own name.  A path list of
-    another length is rejected before any data is read.  Every key is summarized
-    by one shared lambda (its type name, text, decimal and double readings),
-    which keeps the generated code of the stage small for wide records.
+    another length is rejected before any data is read.
+
+    All keys of a record are read by one shared lambda into one array, and the
+    reason is one expression over that array, so the generated code stays
+    small and a filter on the reason that Catalyst moves down to the scan
+    repeats the parse once, not once per key.
     """
     if paths is None:
         paths = [f'$["{name}"]' for name, _ in fields]
@@ -72,32 +100,29 @@ def parse_json_records(
     w = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")))
     d = df.select(*keep, w.alias("_w"))
     obj = F.variant_get("_w", "$[0]", "variant")
-    values = F.array(*[F.variant_get(obj, path, "variant") for path in paths])
-    summary = F.transform(
-        values,
-        lambda v: F.struct(
-            F.schema_of_variant(v).alias("t"),
-            F.try_variant_get(v, "$", "string").alias("s"),
-            F.try_variant_get(v, "$", "decimal(38,9)").alias("dec"),
-            F.try_variant_get(v, "$", "double").alias("dbl"),
-        ),
+    keys = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("name"), F.lit(_kind(kind)).alias("kind"),
+                F.lit(name in required).alias("required"), F.variant_get(obj, path, "variant").alias("v"),
+            )
+            for (name, kind), path in zip(fields, paths)
+        ]
     )
     one = F.coalesce(
         F.schema_of_variant(obj).startswith("OBJECT") & F.variant_get("_w", "$[1]", "variant").isNull(), F.lit(False)
     )
-    d = d.select(*keep, F.col("_w").isNull().alias("_invalid"), one.alias("_one"), summary.alias("_k"))
-    typed, flags = [], []
-    for i, (name, kind) in enumerate(fields):
-        value, bad = _typed(F.col("_k")[i], kind)
-        typed.append(value.cast(kind).alias(name))
-        flags.append(bad.alias(f"_bad_{name}"))
-    d = d.select(*keep, "_invalid", "_one", *typed, *flags)
-    reason = F.when(F.col("_invalid"), F.lit("invalid_json")).when(~F.col("_one"), F.lit("not_one_object"))
-    for name, _ in fields:
-        reason = reason.when(F.col(f"_bad_{name}"), F.lit(f"bad_{name}"))
-    for name in required:
-        reason = reason.when(F.col(name).isNull(), F.lit(f"missing_{name}"))
-    return d.select(*keep, *[name for name, _ in fields], reason.alias(REASON))
+    d = d.select(*keep, F.col("_w").isNull().alias("_invalid"), one.alias("_one"), F.transform(keys, _read_key).alias("_k"))
+    first_bad = F.try_element_at(F.filter("_k", lambda x: x["bad"]), F.lit(1))["name"]
+    first_missing = F.try_element_at(F.filter("_k", lambda x: x["missing"]), F.lit(1))["name"]
+    reason = (
+        F.when(F.col("_invalid"), F.lit("invalid_json"))
+        .when(~F.col("_one"), F.lit("not_one_object"))
+        .otherwise(F.coalesce(F.concat(F.lit("bad_"), first_bad), F.concat(F.lit("missing_"), first_missing)))
+    )
+    slot = {"string": "s", "int": "i", "bigint": "l", "double": "d"}
+    typed = [F.col("_k")[i][slot[_kind(kind)]].alias(name) for i, (name, kind) in enumerate(fields)]
+    return d.select(*keep, *typed, reason.alias(REASON))
 
 
 def fail_on_bad(parsed: DataFrame, what: str) -> DataFrame:
