@@ -383,9 +383,15 @@ FROM g
 
 
 def skip_rate_by_song(events: DataFrame, min_judged: int = 20) -> DataFrame:
-    """Share of plays whose session's next event came before half the song's length."""
+    """Share of plays whose session's next event came before half the song's length.
+
+    The next event is the session's next strictly later (ts, itemInSession)
+    position, so rows logged at the same position share their next event.
+    """
     e = events.distinct().select("sessionId", "ts", "itemInSession", "page", "userId", "length", "song", "artist")
-    e = with_neighbour(e, ["sessionId"], ["ts", "itemInSession"], ["ts"], "ts", "next")
+    positions = e.select("sessionId", "ts", "itemInSession").distinct()
+    nxt = with_neighbour(positions, ["sessionId"], ["ts", "itemInSession"], ["ts"], "ts", "next")
+    e = e.join(nxt, ["sessionId", "ts", "itemInSession"])
     judged = e.where(is_play() & F.col("length").isNotNull() & F.col("next_ts").isNotNull())
     skipped = (F.col("next_ts") - F.col("ts")) < (F.col("length") * 500)
     g = judged.groupBy("song", "artist").agg(
@@ -398,7 +404,9 @@ def skip_rate_by_song(events: DataFrame, min_judged: int = 20) -> DataFrame:
 
 SKIP_RATE_BY_SONG_SQL = """
 WITH e AS (SELECT DISTINCT * FROM play_log),
-n AS (SELECT *, lead(ts) OVER (PARTITION BY sessionId ORDER BY ts, itemInSession) AS next_ts FROM e)
+p AS (SELECT DISTINCT sessionId, ts, itemInSession FROM e),
+q AS (SELECT *, lead(ts) OVER (PARTITION BY sessionId ORDER BY ts, itemInSession) AS next_ts FROM p),
+n AS (SELECT e.*, q.next_ts FROM e JOIN q USING (sessionId, ts, itemInSession))
 SELECT song, artist, COUNT(*) AS judged_plays, COUNT(*) FILTER (WHERE next_ts - ts < 500 * length) AS skips,
        (COUNT(*) FILTER (WHERE next_ts - ts < 500 * length)) / COUNT(*) AS skip_rate
 FROM n WHERE page = 'NextSong' AND userId IS NOT NULL AND length IS NOT NULL AND next_ts IS NOT NULL
