@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType
 
 REASON = "_reason"
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|DOUBLE|FLOAT)"
+_NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
 def _kind(kind: DataType) -> str:
@@ -48,7 +48,7 @@ def _read_key(e: Column) -> Column:
     present = t.isNotNull() & (t != "VOID")
     is_str = F.coalesce(t == "STRING", F.lit(False))
     empty = is_str & (text == "")
-    usable = F.coalesce(t.rlike(_NUMERIC), F.lit(False)) | (is_str & ~empty)
+    usable = F.coalesce(F.substring_index(t, "(", 1).isin(*_NUMERIC), F.lit(False)) | (is_str & ~empty)
     dec = F.when(usable, F.try_variant_get(v, "$", "decimal(38,9)"))
     whole = F.when(dec == F.floor(dec), dec)
     as_int = whole.try_cast("int")
@@ -92,21 +92,26 @@ def parse_json_records(
     small and a filter on the reason that Catalyst moves down to the scan
     repeats the parse once, not once per key.
     """
-    if paths is None:
-        paths = [f'$["{name}"]' for name, _ in fields]
-    elif len(paths) != len(fields):
+    if paths is not None and len(paths) != len(fields):
         raise ValueError(f"{len(paths)} JSON paths for {len(fields)} columns")
     keep = list(df.columns)
     w = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")))
     d = df.select(*keep, w.alias("_w"))
     obj = F.variant_get("_w", "$[0]", "variant")
+    if paths is None:
+        # One pass of the JSON reader pulls every top-level key as a VARIANT value.
+        ddl = ", ".join(f"`{name}`: variant" for name, _ in fields)
+        by_key = F.from_json(F.col(text_col), f"struct<{ddl}>")
+        values = [by_key[name] for name, _ in fields]
+    else:
+        values = [F.variant_get(obj, path, "variant") for path in paths]
     keys = F.array(
         *[
             F.struct(
                 F.lit(name).alias("name"), F.lit(_kind(kind)).alias("kind"),
-                F.lit(name in required).alias("required"), F.variant_get(obj, path, "variant").alias("v"),
+                F.lit(name in required).alias("required"), v.alias("v"),
             )
-            for (name, kind), path in zip(fields, paths)
+            for (name, kind), v in zip(fields, values)
         ]
     )
     one = F.coalesce(
@@ -122,7 +127,10 @@ def parse_json_records(
     )
     slot = {"string": "s", "int": "i", "bigint": "l", "double": "d"}
     typed = [F.col("_k")[i][slot[_kind(kind)]].alias(name) for i, (name, kind) in enumerate(fields)]
-    return d.select(*keep, *typed, reason.alias(REASON))
+    out = F.struct(*[F.col(c) for c in keep], *typed, reason.alias(REASON))
+    # The generator is an evaluation barrier: a later filter (good or bad
+    # records) cannot be rewritten below it, so each record is parsed once.
+    return d.select(F.inline(F.array(out)))
 
 
 def fail_on_bad(parsed: DataFrame, what: str) -> DataFrame:
