@@ -1,12 +1,12 @@
 """The load pipeline: raw JSON to staging, staging to the star schema.
 
-Steps run in the order of the original warehouse job: load events, load the
-catalog, then insert songplays, users, songs, artists and time.  Every step is
+Steps run in order: load events, load the catalog, then insert songplays,
+users, songs, artists and time.  Every step is
 one atomic commit in the :class:`~tunestar.plans.warehouse.Warehouse`, named
 by run and step, so a run that stopped can be started again with the same
 run name and continues after its last committed step.  Inserts only append:
 running the pipeline twice without a reset doubles staging and re-joins the
-doubled staging, as the original job did.
+doubled staging.
 """
 
 from __future__ import annotations

@@ -42,13 +42,24 @@ def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core before CPU-heavy per-record work.
+
+    A few large input files arrive as few splits; parsing them in that many
+    tasks would leave cores idle.  Inputs that already have enough splits are
+    left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_event_lines(lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """Typed event columns plus src_file, line_no and ``_reason`` (NULL when good).
 
     Blank lines are dropped; a line without ts or page is bad.  ``paths``
     optionally maps each of the 18 columns, in order, to a JSON path.
     """
-    non_blank = lines.where(~F.col("line").rlike(r"^\s*$"))
+    non_blank = spread(lines.where(~F.col("line").rlike(r"^\s*$")))
     parsed = parse_json_records(non_blank, "line", EVENT_FIELDS, required=("ts", "page"), paths=paths)
     return parsed.select(*EVENT_COLUMNS, "src_file", "line_no", "line", REASON)
 
@@ -59,7 +70,7 @@ def parse_catalog_files(files: DataFrame) -> DataFrame:
     Besides typing, a record with song_id but no title or artist_id, or with
     artist_id but no artist_name, is bad.
     """
-    parsed = parse_json_records(files, "body", CATALOG_FIELDS)
+    parsed = parse_json_records(spread(files), "body", CATALOG_FIELDS)
     incomplete = F.when(
         F.col("song_id").isNotNull() & (F.col("title").isNull() | F.col("artist_id").isNull()),
         F.lit("song_without_title_or_artist"),
