@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from tunestar.functions.expressions import file_day, is_play, ms_timestamp, platform_of, utc_day, week_monday
 from tunestar.operators.sequences import forward_fill, with_neighbour
 from tunestar.operators.star import plays
+from tunestar.session import checkpoint_root
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
@@ -293,6 +294,18 @@ FROM d GROUP BY src_file, file_day HAVING COUNT(*) FILTER (WHERE day < file_day)
 
 # -- sessions and ordered histories -------------------------------------------
 
+def _reused(df: DataFrame) -> DataFrame:
+    """Checkpoint an input that the ordered steps below read several times.
+
+    Each chunked window reads its input twice (rows and chunk summaries), and
+    the steps nest, so without this the de-duplication shuffle would run once
+    per read.  The checkpoint goes to the session's reliable checkpoint folder,
+    which also cuts the lineage a lost executor would have to replay.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def session_summary(events: DataFrame) -> DataFrame:
     """One row per logged sessionId over de-duplicated events."""
     e = events.distinct()
@@ -324,7 +337,7 @@ FROM e GROUP BY sessionId
 
 def sessionize_by_inactivity(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions re-derived per listener: a gap of more than ``gap_ms`` starts a new one."""
-    e = events.where(F.col("userId").isNotNull()).distinct().select("userId", "ts", "page")
+    e = _reused(events.where(F.col("userId").isNotNull()).distinct().select("userId", "ts", "page"))
     e = with_neighbour(e, ["userId"], ["ts"], ["ts"], "ts", "previous")
     starts = e.withColumn(
         "_start",
@@ -354,7 +367,7 @@ FROM n GROUP BY userId, sid
 
 def user_level_history(events: DataFrame) -> DataFrame:
     """Runs of unchanged subscription level per listener, with validity intervals."""
-    p = plays(events).select("userId", "ts", "level")
+    p = _reused(plays(events).select("userId", "ts", "level"))
     order = ["ts", "level"]
     p = with_neighbour(p, ["userId"], order, ["level"], "ts", "previous")
     changed = F.col("previous_level").isNull() | (F.col("previous_level") != F.col("level"))
@@ -388,7 +401,7 @@ def skip_rate_by_song(events: DataFrame, min_judged: int = 20) -> DataFrame:
     The next event is the session's next strictly later (ts, itemInSession)
     position, so rows logged at the same position share their next event.
     """
-    e = events.distinct().select("sessionId", "ts", "itemInSession", "page", "userId", "length", "song", "artist")
+    e = _reused(events.distinct().select("sessionId", "ts", "itemInSession", "page", "userId", "length", "song", "artist"))
     positions = e.select("sessionId", "ts", "itemInSession").distinct()
     nxt = with_neighbour(positions, ["sessionId"], ["ts", "itemInSession"], ["ts"], "ts", "next")
     e = e.join(nxt, ["sessionId", "ts", "itemInSession"])

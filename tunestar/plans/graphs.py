@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunestar.operators.graph import pagerank
 from tunestar.operators.pairs import pairs_within_groups
 from tunestar.operators.sequences import with_neighbour
+from tunestar.session import checkpoint_root
 
 
 def artist_transitions(fact: DataFrame) -> DataFrame:
@@ -15,9 +16,11 @@ def artist_transitions(fact: DataFrame) -> DataFrame:
 
     Plays are ordered by start_time then artist_id within each session.
     """
+    checkpoint_root(fact.sparkSession)
+    # Read twice by the chunked window (rows and chunk summaries): checkpointed once.
     f = fact.where(F.col("artist_id").isNotNull()).select(
         "session_id", "artist_id", "start_time", F.unix_millis("start_time").alias("_t")
-    )
+    ).checkpoint()
     f = with_neighbour(f, ["session_id"], ["_t", "artist_id"], ["artist_id"], "_t", "next")
     moves = f.where(F.col("next_artist_id").isNotNull() & (F.col("next_artist_id") != F.col("artist_id")))
     return moves.groupBy(F.col("artist_id").alias("src"), F.col("next_artist_id").alias("dst")).agg(
