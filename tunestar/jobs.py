@@ -420,9 +420,13 @@ def _counts_with_existence(wh) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the seven tables in a fresh warehouse; all exist and are empty."""
+    """Create the seven tables in a fresh warehouse and fill the two staging tables
+    from the staged inputs; the star tables exist and stay empty."""
+    events, catalog = _star_inputs(spark, data_dir)
     wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
     wh.create(pipeline.SEVEN_TABLES)
+    wh.append("staging_events", events.withColumn("line_no", F.lit(None).cast("int")))
+    wh.append("staging_songs", catalog.withColumnRenamed("src_file", "path"))
     return _counts_with_existence(wh)
 
 
