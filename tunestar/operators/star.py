@@ -129,3 +129,20 @@ def build_artists(catalog: DataFrame) -> DataFrame:
 def build_time(songplays: DataFrame) -> DataFrame:
     """Each distinct play start second with its UTC calendar parts."""
     return songplays.select("start_time").distinct().select("start_time", *calendar_parts("start_time"))
+
+
+# Reference SQL (DuckDB, over play_log and song_catalog views) for the dimension builds.
+BUILD_USERS_SQL = """
+SELECT DISTINCT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM play_log WHERE page = 'NextSong' AND userId IS NOT NULL
+"""
+
+BUILD_SONGS_SQL = """
+SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog WHERE song_id IS NOT NULL
+"""
+
+BUILD_ARTISTS_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_catalog WHERE artist_id IS NOT NULL
+"""

@@ -39,3 +39,43 @@ def ratio_sql(num: str, den: str, digits: int = 2) -> str:
     """DuckDB text for num / den rounded half away from zero, exactly."""
     scale = 10**digits
     return f"((2 * {scale} * ({num}) + ({den})) // (2 * ({den}))) / {float(scale)}"
+
+
+BUILD_TIME_SQL = STAR_CTES + "SELECT * FROM time"
+
+_COUNTS = """
+, users AS (SELECT DISTINCT userId, firstName, lastName, gender, level FROM plays)
+"""
+
+ROW_COUNT_SUMMARY_SQL = STAR_CTES + _COUNTS + """
+SELECT 'staging_events' AS table_name, (SELECT COUNT(*) FROM play_log) AS row_count
+UNION ALL SELECT 'staging_songs', (SELECT COUNT(*) FROM song_catalog)
+UNION ALL SELECT 'songplays', (SELECT COUNT(*) FROM fact)
+UNION ALL SELECT 'users', (SELECT COUNT(*) FROM users)
+UNION ALL SELECT 'songs', (SELECT COUNT(*) FROM songs)
+UNION ALL SELECT 'artists', (SELECT COUNT(*) FROM artists)
+UNION ALL SELECT 'time', (SELECT COUNT(*) FROM time)
+"""
+
+POPULATE_STAR_SQL = STAR_CTES + _COUNTS + """
+SELECT table_name, n AS rows_inserted, n AS row_count FROM (
+    SELECT 'songplays' AS table_name, (SELECT COUNT(*) FROM fact) AS n
+    UNION ALL SELECT 'users', (SELECT COUNT(*) FROM users)
+    UNION ALL SELECT 'songs', (SELECT COUNT(*) FROM songs)
+    UNION ALL SELECT 'artists', (SELECT COUNT(*) FROM artists)
+    UNION ALL SELECT 'time', (SELECT COUNT(*) FROM time)
+)
+"""
+
+PLAYS_PER_DAY_SQL = STAR_CTES + "SELECT CAST(start_time AS DATE) AS day, COUNT(*) AS plays FROM fact GROUP BY 1"
+
+PLAYS_PER_HOUR_SQL = STAR_CTES + "SELECT CAST(hour(start_time) AS INTEGER) AS hour, COUNT(*) AS plays FROM fact GROUP BY 1"
+
+STAR_PARTITION_COUNTS_SQL = STAR_CTES + _COUNTS + """
+SELECT 'songplays' AS table_name, 'year=' || year(start_time) || '/month=' || month(start_time) AS partition,
+       COUNT(*) AS row_count FROM fact GROUP BY 2
+UNION ALL SELECT 'users', '', COUNT(*) FROM users
+UNION ALL SELECT 'songs', 'year=' || year || '/artist_id=' || artist_id, COUNT(*) FROM songs GROUP BY 2
+UNION ALL SELECT 'artists', '', COUNT(*) FROM artists
+UNION ALL SELECT 'time', 'year=' || year || '/month=' || month, COUNT(*) FROM time GROUP BY 2
+"""
