@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import decontamination, near_duplicates, quality_rules, sentencepieces
+from tunestar.llm import chat, decontamination, line_dedup, near_duplicates, personal_data, quality_rules, sentencepieces
 from tunestar.llm.tables import documents, read_table
 
 
@@ -44,3 +44,30 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, with their places."""
     return decontamination.benchmark_matches(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def removed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat lines of earlier ones, with the numbers of those lines."""
+    return line_dedup.removed_by_document(documents(spark, data_dir))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered for each of its speakers."""
+    return chat.perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, places and digest of the personal data in every document."""
+    found = personal_data.personal_data(documents(spark, data_dir))
+    base = ("email", "ip", "card", "phone")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in base]
+    digest = F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256")
+    best = F.coalesce(F.array_max(F.transform("spans", lambda s: s["score"])), F.lit(0.0)).alias("highest_score")
+    return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"), best)
