@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import chat, decontamination, line_dedup, near_duplicates, personal_data, quality_rules, sentencepieces
+from tunestar.llm import (
+    chat,
+    decontamination,
+    html_text,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    sentencepieces,
+)
 from tunestar.llm.tables import documents, read_table
 
 
@@ -71,3 +82,38 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256")
     best = F.coalesce(F.array_max(F.transform("spans", lambda s: s["score"])), F.lit(0.0)).alias("highest_score")
     return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"), best)
+
+
+def license_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses named in every document, for filtering by terms of use."""
+    found = licenses.license_labels(documents(spark, data_dir))
+    base = F.transform("places", lambda p: p["label"])
+    words = F.transform("places", lambda p: p["word"])
+
+    def listed(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        listed(base).alias("base_labels"),
+        listed(F.concat(base, "notices")).alias("labels"),
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the ids is never learned from."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = quality_classifier.fit(docs, read_table(spark, data_dir, "labels"), ~held_out)
+    scored = quality_classifier.scores(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
