@@ -30,9 +30,9 @@ from tunestar.llm.wordhash import mix, shingle_hashes, slices, word_hashes
 
 SIGNATURE = 128
 TREES = 12
-NODE_LIMIT = 200
+NODE_LIMIT = 1000
 #: Documents proposed together are confirmed in one task's memory up to this many, else node by node.
-CLUSTER_LIMIT = 400
+CLUSTER_LIMIT = 1000
 MAX_DEPTH = 16
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, SIGNATURE), dtype=np.uint64)
@@ -165,15 +165,21 @@ def _confirmed(width: int, percent: int) -> Callable:
         sizes = np.array([len(s) for s in sets])
         values, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         owner = np.repeat(np.arange(len(sets)), sizes)
-        # Shingles of one document only can't be common to two.
-        shared = counts[inverse] > 1
-        column = (np.cumsum(counts > 1) - 1)[inverse[shared]]
-        owner = owner[shared]
+        order = np.argsort(inverse, kind="stable")
+        owner = np.repeat(np.arange(len(sets)), sizes)[order]
+        first = np.concatenate([[0], np.cumsum(counts)[:-1]])
         common = np.zeros((len(sets), len(sets)), np.float32)
-        for low in range(0, int((counts > 1).sum()), 8192):
-            part = (column >= low) & (column < low + 8192)
-            held = np.zeros((len(sets), 8192), np.float32)
-            held[owner[part], column[part] - low] = 1
+        # Shingles of few documents add to each pair of them; shingles of many go through a matrix.
+        for k in range(2, min(16, counts.max()) + 1):
+            holders = owner[first[counts == k][:, None] + np.arange(k)]
+            for i in range(k):
+                for j in range(k):
+                    np.add.at(common, (holders[:, i], holders[:, j]), 1)
+        many = np.flatnonzero(counts > 16)
+        for low in range(0, len(many), 4096):
+            held = np.zeros((len(sets), 4096), np.float32)
+            for column, k in enumerate(many[low : low + 4096].tolist()):
+                held[owner[first[k] : first[k] + counts[k]], column] = 1
             common += held @ held.T
         common = common.astype(np.int64)
         return _stars(ids, 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
