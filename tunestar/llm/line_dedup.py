@@ -75,15 +75,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         # The shared token and all that can follow it in both lines must suffice.
         (100 + percent) * (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) + F.least("a.at", "b.at")) >= percent * sizes
     )
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & earlier & alike).select(
+    met = a.join(b, (F.col("a.token") == F.col("b.token")) & earlier & alike).select(
         F.struct("a.doc_id", "a.line_no").alias("x"), F.struct("b.doc_id", "b.line_no").alias("y")
     )
-    pairs = stored(pairs.distinct(), "line-pairs")
-    held = sets.select(F.struct("doc_id", "line_no").alias("place"), "tokens")
-    both = pairs.join(held.select(F.col("place").alias("x"), F.col("tokens").alias("tx")), "x").join(held.select(F.col("place").alias("y"), F.col("tokens").alias("ty")), "y")
-    common = F.size(F.array_intersect("tx", "ty"))
-    similar = both.where((100 + percent) * common >= percent * (F.size("tx") + F.size("ty"))).select("y.*")
-    return later.unionByName(similar).distinct()
+    pairs = stored(met.groupBy("x", "y").agg(F.count("*").alias("shared")), "line-pairs")
+
+    # One match is enough to remove a line: the likeliest one is tried first, the others only if it fails.
+    ends = pairs.select(F.col("x").alias("place")).union(pairs.select("y")).distinct()
+    held = sets.select(F.struct("doc_id", "line_no").alias("place"), "tokens").join(ends.hint("shuffle_hash"), "place")
+    held = stored(held, "paired-lines")
+
+    def similar(some: DataFrame) -> DataFrame:
+        both = some.join(held.select(F.col("place").alias("x"), F.col("tokens").alias("tx")), "x").join(held.select(F.col("place").alias("y"), F.col("tokens").alias("ty")), "y")
+        common = F.size(F.array_intersect("tx", "ty"))
+        return both.where((100 + percent) * common >= percent * (F.size("tx") + F.size("ty"))).select("y").distinct()
+
+    likeliest = stored(pairs.groupBy("y").agg(F.max(F.struct("shared", "x")).alias("best")).select("y", "best.x"), "likely-pairs")
+    sure = stored(similar(likeliest), "similar-lines")
+    others = pairs.select("x", "y").join(sure, "y", "left_anti").join(likeliest, ["x", "y"], "left_anti")
+    return later.unionByName(sure.select("y.*")).unionByName(similar(others).select("y.*")).distinct()
 
 
 def removed_by_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
