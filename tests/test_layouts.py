@@ -51,3 +51,15 @@ def test_catalog_merge_replaces_delivered_ids_and_is_idempotent(spark, small):
     kept_old = [r for r in old.collect() if r["song_id"] not in new_ids]
     new_rows = delivered.where(F.col("song_id").isNotNull()).select(*old.columns).distinct().collect()
     assert sorted(once.collect()) == sorted(set(kept_old) | set(new_rows))
+
+
+def test_reload_of_a_day_without_plays_empties_it(spark, small):
+    events, catalog = tables.play_log(spark, small), tables.song_catalog(spark, small)
+    path = scratch_path(spark, "t-by-day")
+    layouts.write_fact_by_day(star.build_songplays(events, catalog), path)
+    day = dt.date(2026, 12, 31)
+    before = spark.read.parquet(path)
+    others = before.where(F.col("day") != F.lit(day)).count()
+    assert before.count() > others
+    after = layouts.reload_day(events.where("false"), catalog, path, day)
+    assert after.count() == others

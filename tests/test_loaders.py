@@ -191,3 +191,13 @@ def test_catalog_files_match_python_reading(spark, request, which):
     parsed = loaders.parse_catalog_files(tables.catalog_files(spark, folder)).collect()
     got = [(r["path"], None if r["_reason"] else tuple(r[n] for n, _ in kinds)) for r in parsed]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("value", ["5.0000000001", '"5.0000000001"', '"12d"', '"NaN"', '"Infinity"', "5.00000000000000000001"])
+def test_fractions_and_names_are_no_integers(spark, value):
+    assert _one(spark, f'{{{BASE}, "userId": {value}}}', "userId") == (None, "bad_userId")
+
+
+@pytest.mark.parametrize("value", ['"12d"', '"NaN"', '"Infinity"'])
+def test_names_are_no_lengths(spark, value):
+    assert _one(spark, f'{{{BASE}, "length": {value}}}', "length") == (None, "bad_length")

@@ -87,3 +87,20 @@ def test_incremental_load_adds_only_new_files(spark, small):
     reference = pipeline.open_warehouse(spark, scratch_path(spark, "t-wh"))
     pipeline.load_event_lines(reference, lines)
     assert full == reference.row_count("staging_events")
+
+
+def test_a_load_after_a_reset_starts_over(spark, small):
+    events, catalog = _inputs(spark, small)
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "t-wh"))
+    first = {r["table_name"]: r["row_count"] for r in pipeline.populate_star(wh, events, catalog, run="nightly").collect()}
+    pipeline.reset_warehouse(wh)
+    again = {r["table_name"]: r["row_count"] for r in pipeline.populate_star(wh, events, catalog, run="nightly").collect()}
+    assert again == first and first["songplays"] > 0
+
+
+def test_insert_matches_columns_by_position(spark):
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "t-wh"))
+    columns = wh.schemas["users"].fieldNames()
+    wh.insert("users", spark.range(1).select(F.lit(7).alias("z"), *[F.lit(f"v{i}").alias(f"a{i}") for i in range(1, len(columns))]))
+    row = wh.table("users").first()
+    assert tuple(row) == (7, *[f"v{i}" for i in range(1, len(columns))])

@@ -11,6 +11,7 @@ doubled staging.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,7 +167,7 @@ def run_etl(
     log_folder: str,
     song_folder: str,
     warehouse_root: str,
-    run: str = "etl",
+    run: str | None = None,
     strict: bool = False,
     stop_after: str | None = None,
 ) -> DataFrame:
@@ -174,10 +175,12 @@ def run_etl(
 
     Bad lines and files are quarantined (or, with ``strict``, fail their load).
     The first failure stops the run and is raised; committed steps stay.  Run
-    again with the same ``run`` name to resume after the last committed step.
+    again with the same ``run`` name to resume after the last committed step;
+    without a name every run is a new one and appends.
     Returns the seven table row counts.
     """
     wh = open_warehouse(spark, warehouse_root)
+    run = run or uuid.uuid4().hex
     done = wh.committed_steps(run)
     if "staging_events" not in done:
         load_event_lines(wh, loaders.read_log_lines(spark, log_folder), strict, run, "staging_events")

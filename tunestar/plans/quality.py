@@ -84,8 +84,8 @@ def validate_catalog(catalog: DataFrame) -> DataFrame:
     """Per catalog rule, the staged records breaking it (repeats count)."""
     lat, lon = F.col("artist_latitude"), F.col("artist_longitude")
     rules = {
-        "bad_song_id": ~F.coalesce(F.col("song_id").rlike("^SO[0-9A-F]{16}$"), F.lit(False)),
-        "bad_artist_id": ~F.coalesce(F.col("artist_id").rlike("^AR[0-9A-F]{16}$"), F.lit(False)),
+        "bad_song_id": ~F.coalesce(F.col("song_id").rlike(r"^SO[0-9A-F]{16}\z"), F.lit(False)),
+        "bad_artist_id": ~F.coalesce(F.col("artist_id").rlike(r"^AR[0-9A-F]{16}\z"), F.lit(False)),
         "nonpositive_duration": F.col("duration") <= 0,
         "bad_year": (F.col("year") != 0) & ((F.col("year") < 1900) | (F.col("year") > 2100)),
         "bad_coordinates": (lat.isNull() != lon.isNull())

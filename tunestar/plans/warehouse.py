@@ -18,7 +18,6 @@ Works on any file system Spark writes to; assumes one writer at a time.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -87,13 +86,16 @@ class Warehouse:
         if self._cache is None:
             try:
                 rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
-            except AnalysisException:
+            except AnalysisException as e:
+                # Only a missing log means that nothing was committed yet.
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._cache = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
         return self._cache
 
     def _record(self, entries: Iterable[dict]) -> None:
-        seq = time.time_ns()
+        seq = 1 + max((c["seq"] for c in self._commits()), default=0)
         rows = [
             (seq + i, e["kind"], e.get("run"), e.get("step"), e.get("table_name"), e.get("batch"),
              e.get("rows"), e.get("max_id"))
@@ -165,7 +167,14 @@ class Warehouse:
         )
 
     def committed_steps(self, run: str) -> set[str]:
-        return {c["step"] for c in self._commits() if c["kind"] == "step" and c["run"] == run}
+        """Steps of ``run`` whose rows are still there: emptying a table undoes its step."""
+        done: set[str] = set()
+        for c in self._commits():
+            if c["kind"] in ("reset", "drop", "create"):
+                done.discard(c["table_name"])
+            elif c["kind"] == "step" and c["run"] == run:
+                done.add(c["step"])
+        return done
 
     # -- writing ------------------------------------------------------------
     def write_batch(self, name: str, df: DataFrame, id_column: str | None = None) -> Batch:

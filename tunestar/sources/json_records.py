@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType
 
 REASON = "_reason"
+#: Texts that count as numbers; names such as NaN and suffixes such as 12d don't.
+_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
 
 
@@ -48,12 +50,14 @@ def _read_key(e: Column) -> Column:
     present = t.isNotNull() & (t != "VOID")
     is_str = F.coalesce(t == "STRING", F.lit(False))
     empty = is_str & (text == "")
-    usable = F.coalesce(F.substring_index(t, "(", 1).isin(*_NUMERIC), F.lit(False)) | (is_str & ~empty)
+    usable = F.coalesce(F.substring_index(t, "(", 1).isin(*_NUMERIC), F.lit(False)) | (is_str & text.rlike(_NUMBER))
+    as_double = F.when(usable, F.try_variant_get(v, "$", "double"))
     dec = F.when(usable, F.try_variant_get(v, "$", "decimal(38,9)"))
-    whole = F.when(dec == F.floor(dec), dec)
+    # The decimal keeps nine places; the text and the double show fractions beyond them.
+    fraction = text.rlike(r"\.[0-9]*[1-9][0-9]*\s*\z") | (as_double != F.floor(as_double))
+    whole = F.when((dec == F.floor(dec)) & ~fraction, dec)
     as_int = whole.try_cast("int")
     as_long = whole.try_cast("bigint")
-    as_double = F.when(usable, F.try_variant_get(v, "$", "double"))
     str_value = F.when(is_str, text)
     bad = (
         F.when(kind == "string", present & ~is_str)
