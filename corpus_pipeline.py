@@ -20,8 +20,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out of the text that an earlier document or line has already."""
-    left = line_dedup.without_repeated_lines(docs)
+    """Take lines out of the text that an earlier document or line has already.
+
+    Documents that have no words left go, or every later copy would stay as an empty text.
+    """
+    left = line_dedup.without_repeated_lines(docs).where(F.btrim("text", F.lit(quality_rules.SPACE)) != "")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
