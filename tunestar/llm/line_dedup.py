@@ -13,22 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.quality_rules import let, words_of
+from tunestar.llm.quality_rules import let
 from tunestar.llm.tables import stored
 
 #: Token counts are kept for this many groups of hashes, a bound on what the driver reads.
-COUNTERS = 4096
+COUNTERS = 2**18
 
 
 def _tokens(line: Column, width: int) -> Column:
-    """Distinct shingle hashes of a line; empty if it has fewer than ``width`` words."""
-
-    def windows(h: Column) -> Column:
-        return F.when(F.size(h) < width, F.array().cast("array<int>")).otherwise(
-            F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(h) - width), lambda i: F.hash(*[F.get(h, i + k) for k in range(width)])))
-        )
-
-    return let(F.transform(words_of(line), lambda w: F.hash(w)), windows)
+    """Distinct shingle hashes of a line of ``width`` or more words with one blank between them."""
+    return let(
+        F.split(line, " "),
+        lambda words: F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - width + 1), lambda i: F.hash(F.slice(words, i, width)))),
+    )
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
@@ -67,33 +64,38 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = F.size("tokens")
     prefix = size - F.ceil(size * percent / 100).cast("int") + 1
     heads = sets.select("doc_id", "line_no", size.alias("size"), F.posexplode(F.slice(ordered, F.lit(1), prefix)).alias("at", "token"))
+    # Most tokens lead one line only and bring no lines together.
+    shared = stored(heads.groupBy("token").count().where("count > 1").select("token"), "shared-tokens")
+    heads = stored(heads.join(shared, "token"), "line-heads")
+
+    def met(a: DataFrame, b: DataFrame) -> DataFrame:
+        """Pairs of an earlier line of ``a`` and a later one of ``b`` that can be alike, with the number of tokens they met by."""
+        a, b = a.alias("a"), b.alias("b")
+        earlier = (F.col("a.doc_id") < F.col("b.doc_id")) | (F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.line_no") < F.col("b.line_no"))
+        sizes = F.col("a.size") + F.col("b.size")
+        alike = (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")) & (
+            # The shared token and all that can follow it in both lines must suffice.
+            (100 + percent) * (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) + F.least("a.at", "b.at")) >= percent * sizes
+        )
+        pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & earlier & alike)
+        return pairs.groupBy(F.struct("a.doc_id", "a.line_no").alias("x"), F.struct("b.doc_id", "b.line_no").alias("y")).agg(F.count("*").alias("shared"))
 
-    a, b = heads.alias("a"), heads.alias("b")
-    earlier = (F.col("a.doc_id") < F.col("b.doc_id")) | (F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.line_no") < F.col("b.line_no"))
-    sizes = F.col("a.size") + F.col("b.size")
-    alike = (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")) & (
-        # The shared token and all that can follow it in both lines must suffice.
-        (100 + percent) * (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) + F.least("a.at", "b.at")) >= percent * sizes
-    )
-    met = a.join(b, (F.col("a.token") == F.col("b.token")) & earlier & alike).select(
-        F.struct("a.doc_id", "a.line_no").alias("x"), F.struct("b.doc_id", "b.line_no").alias("y")
-    )
-    pairs = stored(met.groupBy("x", "y").agg(F.count("*").alias("shared")), "line-pairs")
-
-    # One match is enough to remove a line: the likeliest one is tried first, the others only if it fails.
-    ends = pairs.select(F.col("x").alias("place")).union(pairs.select("y")).distinct()
-    held = sets.select(F.struct("doc_id", "line_no").alias("place"), "tokens").join(ends.hint("shuffle_hash"), "place")
+    held = sets.select(F.struct("doc_id", "line_no").alias("place"), "tokens").join(heads.select(F.struct("doc_id", "line_no").alias("place")).distinct(), "place")
     held = stored(held, "paired-lines")
 
-    def similar(some: DataFrame) -> DataFrame:
-        both = some.join(held.select(F.col("place").alias("x"), F.col("tokens").alias("tx")), "x").join(held.select(F.col("place").alias("y"), F.col("tokens").alias("ty")), "y")
+    def similar(pairs: DataFrame) -> DataFrame:
+        """Later lines of the pairs whose full sets are alike."""
+        both = pairs.join(held.select(F.col("place").alias("x"), F.col("tokens").alias("tx")), "x").join(held.select(F.col("place").alias("y"), F.col("tokens").alias("ty")), "y")
         common = F.size(F.array_intersect("tx", "ty"))
-        return both.where((100 + percent) * common >= percent * (F.size("tx") + F.size("ty"))).select("y").distinct()
+        return both.where((100 + percent) * common >= percent * (F.size("tx") + F.size("ty"))).select("y.*").distinct()
 
-    likeliest = stored(pairs.groupBy("y").agg(F.max(F.struct("shared", "x")).alias("best")).select("y", "best.x"), "likely-pairs")
+    # One match is enough to remove a line.  The first line of each token stands in for all that follow it,
+    # so a large group of alike lines needs few pairs; only lines it leaves open meet all others.
+    firsts = heads.groupBy("token").agg(F.min(F.struct("doc_id", "line_no", "size", "at")).alias("first")).select("token", "first.*")
+    likeliest = met(firsts, heads).groupBy("y").agg(F.max_by("x", "shared").alias("x"))
     sure = stored(similar(likeliest), "similar-lines")
-    others = pairs.select("x", "y").join(sure, "y", "left_anti").join(likeliest, ["x", "y"], "left_anti")
-    return later.unionByName(sure.select("y.*")).unionByName(similar(others).select("y.*")).distinct()
+    others = stored(met(heads, heads.join(sure, ["doc_id", "line_no"], "left_anti")), "line-pairs")
+    return later.unionByName(sure).unionByName(similar(others)).distinct()
 
 
 def removed_by_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
