@@ -16,7 +16,7 @@ def _plan(df) -> str:
 
 
 def test_fact_plan_filters_at_scan_and_stays_in_jvm(spark, small):
-    plan = _plan(jobs.build_songplays(spark, small))
+    plan = _plan(star.build_songplays(tables.play_log(spark, small), tables.song_catalog(spark, small)))
     pushed = [line for line in plan.splitlines() if "play_log" in line]
     assert pushed and all(f in pushed[0] for f in ("EqualTo(page,NextSong)", "IsNotNull(userId)"))
     assert "Python" not in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan

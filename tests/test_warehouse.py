@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tunestar import jobs
 from tunestar.operators import star
-from tunestar.plans import pipeline
+from tunestar.plans import pipeline, published
 from tunestar.session import scratch_path
 from tunestar.sources import tables
 
@@ -49,17 +50,40 @@ def test_resume_after_stop_equals_one_run(spark, small):
     assert got == expected
 
 
-def test_reset_and_drop(spark, small):
+def test_tables_are_queried_by_name_until_dropped(spark, small):
     events, catalog = _inputs(spark, small)
     wh = pipeline.open_warehouse(spark, scratch_path(spark, "t-wh"))
+    published.create_tables(wh, "t_named")
+    assert set(published.row_counts(spark, "t_named").values()) == {0}
+    assert spark.table("t_named.time").drop("batch").schema == wh.schemas["time"]
     pipeline.populate_star(wh, events, catalog)
-    assert all(r["row_count"] == 0 for r in pipeline.reset_warehouse(wh).collect())
-    wh.drop(["users"])
-    assert not wh.exists("users")
-    with pytest.raises(KeyError):
-        wh.table("users")
-    wh.create(["users"])
-    assert wh.exists("users") and wh.table("users").count() == 0
+    published.publish(wh, "t_named")
+    by_level = {r[0]: r[1] for r in spark.sql("SELECT level, count(*) FROM t_named.songplays GROUP BY level").collect()}
+    assert by_level == {r["level"]: r["total_plays"] for r in jobs.engagement_by_level(spark, small).collect()}
+    pipeline.populate_star(wh, events, catalog)
+    published.publish(wh, "t_named")
+    assert spark.table("t_named.songplays").count() == 2 * sum(by_level.values())
+    pipeline.reset_warehouse(wh)
+    published.publish(wh, "t_named")
+    assert set(published.row_counts(spark, "t_named").values()) == {0}
+    published.drop_tables(spark, "t_named")
+    assert set(published.row_counts(spark, "t_named").values()) == {None}
+
+
+def test_fact_is_stored_in_order_of_start_time(spark, small):
+    # Ids rise with the place of a row in what one insert stores.
+    starts = [r["start_time"] for r in jobs.build_songplays(spark, small).orderBy("songplay_id").collect()]
+    assert starts == sorted(starts) and len(starts) > 100
+
+
+def test_reports_on_stored_tables_equal_the_reports(spark, small):
+    rows = jobs.warehouse_reports(spark, small).collect()
+    for name, label, plays in (
+        ("top_songs", "title", "play_count"), ("usage_by_hour", "hour", "total_plays"), ("engagement_by_level", "level", "total_plays"),
+        ("top_artists", "artist_name", "total_plays"), ("top_locations", "location", "total_plays"),
+    ):
+        expected = [(i, None if r[label] is None else str(r[label]), r[plays]) for i, r in enumerate(getattr(jobs, name)(spark, small).collect(), 1)]
+        assert sorted((r["position"], r["label"], r["plays"]) for r in rows if r["report"] == name) == expected
 
 
 def test_strict_load_fails_without_writing(spark, small):

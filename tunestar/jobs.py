@@ -9,6 +9,7 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,12 @@ from tunestar.plans import (
     layouts,
     models,
     pipeline,
+    published,
     quality,
     reports,
     similarity,
 )
+from tunestar.schemas import STAR_TABLES
 from tunestar.session import scratch_path
 from tunestar.sources import loaders, tables
 
@@ -42,25 +45,32 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- star tables -------------------------------------------------------------
 
+def _inserted(spark: SparkSession, name: str, rows: DataFrame, id_column: str | None = None) -> DataFrame:
+    """Append ``rows`` to a table of a fresh warehouse, which fails on a NULL in a required column; returns the table."""
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.append(name, rows, id_column)
+    return wh.table(name)
+
+
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    events, catalog = _star_inputs(spark, data_dir)
-    return star.build_songplays(events, catalog)
+    return _inserted(spark, "songplays", _fact(spark, data_dir), "songplay_id")
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_users(tables.play_log(spark, data_dir))
+    return _inserted(spark, "users", star.build_users(tables.play_log(spark, data_dir)))
 
 
 def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_songs(tables.song_catalog(spark, data_dir))
+    return _inserted(spark, "songs", star.build_songs(tables.song_catalog(spark, data_dir)))
 
 
 def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_artists(tables.song_catalog(spark, data_dir))
+    return _inserted(spark, "artists", star.build_artists(tables.song_catalog(spark, data_dir)))
 
 
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_time(_fact(spark, data_dir))
+    """Insert the fact first: the time table is built from the stored one."""
+    return _inserted(spark, "time", star.build_time(build_songplays(spark, data_dir)))
 
 
 # -- reports -----------------------------------------------------------------
@@ -235,7 +245,11 @@ def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.required_null_counts(_built_star(spark, data_dir))
+    """Insert every star table, which fails on a NULL in a required column, and count NULLs in what is stored."""
+    events, catalog = _star_inputs(spark, data_dir)
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    pipeline.populate_star(wh, events, catalog)
+    return quality.required_null_counts({name: wh.table(name) for name in STAR_TABLES})
 
 
 def unmatched_play_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,13 +310,13 @@ def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_plays_sorted_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact range-clustered on start_time; returns plays per day read back."""
-    stored = layouts.write_sorted(build_songplays(spark, data_dir), scratch_path(spark, "songplays_sorted"), "start_time")
+    stored = layouts.write_sorted(star.build_songplays(*_star_inputs(spark, data_dir)), scratch_path(spark, "songplays_sorted"), "start_time")
     return stored.groupBy(F.to_date("start_time").alias("day")).agg(F.count(F.lit(1)).alias("plays"))
 
 
 def write_plays_bucketed(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
     """Store fact and time bucketed on start_time; their join then needs no shuffle."""
-    fact = build_songplays(spark, data_dir)
+    fact = star.build_songplays(*_star_inputs(spark, data_dir))
     stored = layouts.write_bucketed(
         spark, {"songplays": fact, "time": star.build_time(fact)}, "start_time", buckets,
         scratch_path(spark, "bucketed"),
@@ -414,29 +428,42 @@ def load_json_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaders.good_songs(loaders.parse_catalog_files(tables.catalog_files(spark, data_dir)))
 
 
-def _counts_with_existence(wh) -> DataFrame:
-    rows = [(n, wh.exists(n), wh.row_count(n) if wh.exists(n) else None) for n in pipeline.SEVEN_TABLES]
-    return wh.spark.createDataFrame(rows, "table_name string, exists boolean, row_count bigint")
-
+def _loaded_tables(spark: SparkSession, data_dir: str) -> tuple[str, dict, dict]:
+    """Create the seven named tables, then load them from the staged inputs.
 
-def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the seven tables in a fresh warehouse and fill the two staging tables
-    from the staged inputs; the star tables exist and stay empty."""
+    Returns the database and the row counts after creation and after the load.
+    """
     events, catalog = _star_inputs(spark, data_dir)
     wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
-    wh.create(pipeline.SEVEN_TABLES)
+    database = f"tunestar_{uuid.uuid4().hex[:12]}"
+    published.create_tables(wh, database)
+    created = published.row_counts(spark, database)
     wh.append("staging_events", events.withColumn("line_no", F.lit(None).cast("int")))
     wh.append("staging_songs", catalog.withColumnRenamed("src_file", "path"))
-    return _counts_with_existence(wh)
+    pipeline.populate_star(wh, wh.table("staging_events"), wh.table("staging_songs"))
+    published.publish(wh, database)
+    return database, created, published.row_counts(spark, database)
+
+
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the seven tables in Spark's catalog and load them: rows of each when created and when loaded."""
+    _, created, loaded = _loaded_tables(spark, data_dir)
+    rows = [(name, created[name], loaded[name]) for name in loaded]
+    return spark.createDataFrame(rows, "table_name string, created_rows bigint, loaded_rows bigint")
 
 
 def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a fresh warehouse's star tables, then drop all seven tables."""
-    events, catalog = _star_inputs(spark, data_dir)
-    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
-    pipeline.populate_star(wh, events, catalog)
-    wh.drop(pipeline.SEVEN_TABLES)
-    return _counts_with_existence(wh)
+    """Load the seven tables, then drop them: rows that each had, and whether it still exists."""
+    database, _, loaded = _loaded_tables(spark, data_dir)
+    published.drop_tables(spark, database)
+    rows = [(name, n, spark.catalog.tableExists(f"{database}.{name}")) for name, n in loaded.items()]
+    return spark.createDataFrame(rows, "table_name string, dropped_rows bigint, exists boolean")
+
+
+def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the named tables once, run the standard reports on them and keep each report as a table."""
+    database, _, _ = _loaded_tables(spark, data_dir)
+    return published.refresh_reports(spark, database)
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +493,7 @@ def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows passed through the required-column guard (a NULL would fail the job)."""
     from tunestar.plans.warehouse import enforce_required
 
-    return enforce_required(build_songplays(spark, data_dir).drop("songplay_id"), "songplays")
+    return enforce_required(_fact(spark, data_dir), "songplays")
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:

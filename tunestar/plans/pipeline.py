@@ -114,12 +114,8 @@ def load_new_event_files(wh: Warehouse, lines: DataFrame, run: str | None = None
 
 def star_builders(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Rows each star insert appends, built lazily when the insert runs."""
-    def songplays() -> DataFrame:
-        last = wh.max_id("songplays")
-        return star.build_songplays(events, catalog, id_offset=0 if last is None else last + 1)
-
     return {
-        "songplays": songplays,
+        "songplays": lambda: star.fact_rows(events, catalog),
         "users": lambda: star.build_users(events),
         "songs": lambda: star.build_songs(catalog),
         "artists": lambda: star.build_artists(catalog),

@@ -18,6 +18,7 @@ Works on any file system Spark writes to; assumes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -27,9 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from tunestar.schemas import REQUIRED_COLUMNS, WAREHOUSE_TABLES
+from tunestar.operators.star import fact_id
+from tunestar.schemas import REQUIRED_COLUMNS, SORT_COLUMNS, WAREHOUSE_TABLES
 from tunestar.session import configure
 
+_log = logging.getLogger(__name__)
+
 _COMMIT_SCHEMA = StructType(
     [
         StructField("seq", LongType()),
@@ -111,28 +115,15 @@ class Warehouse:
         for c in self._commits():
             if c["table_name"] != table:
                 continue
-            if c["kind"] in ("reset", "drop", "create"):
+            if c["kind"] == "reset":
                 live = []
             elif c["kind"] == "batch":
                 live.append(c)
         return live
 
-    def exists(self, name: str) -> bool:
-        """False after a drop until the table is created or written again."""
-        state = True
-        for c in self._commits():
-            if c["table_name"] == name and c["kind"] in ("drop", "create", "batch"):
-                state = c["kind"] != "drop"
-        return state
-
-    def create(self, names: Iterable[str] | None = None) -> None:
-        """Create the tables empty (an existing table is emptied)."""
-        names = list(self.schemas) if names is None else list(names)
-        self._record([{"kind": "create", "table_name": n} for n in names])
-
-    def drop(self, names: Iterable[str] | None = None) -> None:
-        names = list(self.schemas) if names is None else list(names)
-        self._record([{"kind": "drop", "table_name": n} for n in names])
+    def batches(self, name: str) -> list[str]:
+        """Folder names of the table's committed inserts."""
+        return [b["batch"] for b in self._live_batches(name)]
 
     def insert(self, name: str, df: DataFrame) -> Batch:
         """Append rows matched to the table's columns by position, as INSERT INTO does."""
@@ -144,10 +135,8 @@ class Warehouse:
     # -- reading ------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         """The committed rows of a table (empty, with its schema, when it has none)."""
-        if not self.exists(name):
-            raise KeyError(f"table {name} was dropped")
         schema = self.schemas[name]
-        paths = [f"{self.root}/{name}/batch={b['batch']}" for b in self._live_batches(name)]
+        paths = [f"{self.root}/{name}/batch={batch}" for batch in self.batches(name)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -170,7 +159,7 @@ class Warehouse:
         """Steps of ``run`` whose rows are still there: emptying a table undoes its step."""
         done: set[str] = set()
         for c in self._commits():
-            if c["kind"] in ("reset", "drop", "create"):
+            if c["kind"] == "reset":
                 done.discard(c["table_name"])
             elif c["kind"] == "step" and c["run"] == run:
                 done.add(c["step"])
@@ -178,10 +167,20 @@ class Warehouse:
 
     # -- writing ------------------------------------------------------------
     def write_batch(self, name: str, df: DataFrame, id_column: str | None = None) -> Batch:
-        """Write rows (cast to the table's columns) to a new, not yet visible batch folder."""
+        """Write rows (cast to the table's columns) to a new, not yet visible batch folder.
+
+        Tables with a sort column are stored in its order across and within files, so
+        that reading a range skips the others.  ``id_column`` is filled with new ids,
+        in that last step: a task that is repeated gives its rows its own ids again.
+        """
         schema = self.schemas[name]
-        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != id_column])
         rows = enforce_required(rows, name)
+        if name in SORT_COLUMNS:
+            rows = rows.repartitionByRange(SORT_COLUMNS[name]).sortWithinPartitions(SORT_COLUMNS[name])
+        if id_column:
+            last = self.max_id(name)
+            rows = rows.withColumn(id_column, fact_id(0 if last is None else last + 1)).select(schema.fieldNames())
         batch = uuid.uuid4().hex
         path = f"{self.root}/{name}/batch={batch}"
         rows.write.parquet(path)
@@ -216,6 +215,7 @@ class Warehouse:
     def append(self, name: str, df: DataFrame, id_column: str | None = None) -> Batch:
         batch = self.write_batch(name, df, id_column)
         self.commit([batch])
+        _log.info("%s: %d rows inserted, %d in total", name, batch.rows, self.row_count(name))
         return batch
 
     def reset(self, names: Iterable[str] | None = None) -> None:

@@ -77,6 +77,9 @@ PRIMARY_KEYS = {
     "time": "start_time",
 }
 
+# Columns whose order the tables are stored in.
+SORT_COLUMNS = {"songplays": "start_time", "time": "start_time"}
+
 # Columns that may never hold NULL in a star table.
 REQUIRED_COLUMNS = {
     "songplays": ("start_time", "user_id"),
