@@ -46,6 +46,19 @@ def test_forward_fill_equals_plain_window(spark, sequence_rows):
     assert sorted(got.collect()) == sorted(exp.collect())
 
 
+def test_forward_fill_treats_ties_as_one_moment(spark):
+    df = spark.createDataFrame([(1, 5, None), (1, 5, 8), (1, 5, None), (1, 4, None), (1, 9, None)], "k long, t long, v long")
+    got = {(r["t"], r["filled"]) for r in forward_fill(df, ["k"], ["t"], "v", "t", "filled", chunk_ms=6).collect()}
+    assert got == {(4, None), (5, 8), (9, 8)}
+
+
+def test_pagerank_fails_when_it_does_not_settle(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 1.0)], "src string, dst string, weight double")
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    with pytest.raises(RuntimeError):
+        pagerank(nodes, edges, max_iter=2)
+
+
 def test_pairs_within_groups_split_cells(spark):
     rng = random.Random(3)
     rows = {(g, f"s{rng.randrange(60)}") for g in range(8) for _ in range(5 if g else 200)}

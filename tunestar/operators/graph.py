@@ -26,7 +26,8 @@ def pagerank(
 
     score(v) = (1 - d)/N + d * (sum over u->v of score(u) * w(u,v) / out(u) + dangling / N),
     where dangling is the total score of nodes without out-edges.  Iterates
-    until the largest change of any score is below ``tol``.  Each iteration's
+    until the changes of all scores sum to less than ``tol`` (the scores sum to 1, so
+    this holds for any number of nodes); fails if ``max_iter`` steps don't get there.  Each iteration's
     ranks are checkpointed (reliably), which keeps every plan two joins deep;
     the change and the next dangling mass come from one aggregate.
     """
@@ -54,10 +55,10 @@ def pagerank(
             .checkpoint()
         )
         stats = new.agg(
-            F.max(F.abs(F.col("score") - F.col("old"))).alias("delta"),
+            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("sink"), F.col("score"))).alias("dangling"),
         ).first()
         ranks, dangling = new.drop("old"), stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return ranks.select("id", "score")
+            return ranks.select("id", "score")
+    raise RuntimeError(f"scores still change by {stats['delta']} after {max_iter} steps")

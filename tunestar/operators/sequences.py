@@ -86,10 +86,13 @@ def forward_fill(
     out: str,
     chunk_ms: int = HOUR_MS,
 ) -> DataFrame:
-    """Add ``out``: the latest non-NULL ``value`` at or before each row of the same key."""
+    """Add ``out``: the latest non-NULL ``value`` at or before each row of the same key.
+
+    Rows that tie in ``order`` see each other's values.
+    """
     d = _with_chunk(df, time_col, chunk_ms)
     ordered = _order_cols(order)
-    running = Window.partitionBy(*keys, _CHUNK).orderBy(*ordered).rowsBetween(
+    running = Window.partitionBy(*keys, _CHUNK).orderBy(*ordered).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     d = d.withColumn("_local", F.last(value, ignorenulls=True).over(running))

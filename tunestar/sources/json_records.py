@@ -18,7 +18,7 @@ keeping the first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,39 +42,32 @@ def _kind(kind: DataType) -> str:
     raise TypeError(f"unsupported column type {kind}")
 
 
-def _read_key(e: Column) -> Column:
-    """Typed readings and verdicts for one key: e = struct(name, kind, required, v)."""
-    v, kind = e["v"], e["kind"]
-    t = F.schema_of_variant(v)
-    text = F.try_variant_get(v, "$", "string")
-    present = t.isNotNull() & (t != "VOID")
-    is_str = F.coalesce(t == "STRING", F.lit(False))
-    empty = is_str & (text == "")
-    usable = F.coalesce(F.substring_index(t, "(", 1).isin(*_NUMERIC), F.lit(False)) | (is_str & text.rlike(_NUMBER))
-    as_double = F.when(usable, F.try_variant_get(v, "$", "double"))
-    dec = F.when(usable, F.try_variant_get(v, "$", "decimal(38,9)"))
-    # The decimal keeps nine places; the text and the double show fractions beyond them.
-    fraction = text.rlike(r"\.[0-9]*[1-9][0-9]*\s*\z") | (as_double != F.floor(as_double))
-    whole = F.when((dec == F.floor(dec)) & ~fraction, dec)
-    as_int = whole.try_cast("int")
-    as_long = whole.try_cast("bigint")
-    str_value = F.when(is_str, text)
-    bad = (
-        F.when(kind == "string", present & ~is_str)
-        .when(kind == "int", present & ~empty & as_int.isNull())
-        .when(kind == "bigint", present & ~empty & as_long.isNull())
-        .otherwise(present & ~empty & as_double.isNull())
-    )
-    missing = e["required"] & (
-        F.when(kind == "string", str_value.isNull())
-        .when(kind == "int", as_int.isNull())
-        .when(kind == "bigint", as_long.isNull())
-        .otherwise(as_double.isNull())
-    )
-    return F.struct(
-        e["name"].alias("name"), str_value.alias("s"), as_int.alias("i"), as_long.alias("l"),
-        as_double.alias("d"), bad.alias("bad"), missing.alias("missing"),
-    )
+def _reader(kind: str) -> Callable[[Column], Column]:
+    """Typed value and verdicts for one key of ``kind``: e = struct(at, name, required, v)."""
+
+    def read(e: Column) -> Column:
+        v = e["v"]
+        t = F.schema_of_variant(v)
+        text = F.try_variant_get(v, "$", "string")
+        present = t.isNotNull() & (t != "VOID")
+        is_str = F.coalesce(t == "STRING", F.lit(False))
+        if kind == "string":
+            value, bad = F.when(is_str, text), present & ~is_str
+        else:
+            usable = F.coalesce(F.substring_index(t, "(", 1).isin(*_NUMERIC), F.lit(False)) | (is_str & text.rlike(_NUMBER))
+            value = F.when(usable, F.try_variant_get(v, "$", "double"))
+            if kind != "double":
+                dec = F.when(usable, F.try_variant_get(v, "$", "decimal(38,9)"))
+                # The decimal keeps nine places; the text and the double show fractions beyond them.
+                fraction = text.rlike(r"\.[0-9]*[1-9][0-9]*\s*\z") | (value != F.floor(value))
+                value = F.when((dec == F.floor(dec)) & ~fraction, dec).try_cast(kind)
+            bad = present & ~(is_str & (text == "")) & value.isNull()
+        return F.struct(
+            e["at"].alias("at"), e["name"].alias("name"), value.alias("value"), bad.alias("bad"),
+            (e["required"] & value.isNull()).alias("missing"),
+        )
+
+    return read
 
 
 def parse_json_records(
@@ -91,8 +84,8 @@ def parse_json_records(
     each field is read from the top-level key of its own name.  A path list of
     another length is rejected before any data is read.
 
-    All keys of a record are read by one shared lambda into one array, and the
-    reason is one expression over that array, so the generated code stays
+    All keys of one type are read by one shared lambda into one array, and the
+    reason is one expression over those arrays, so the generated code stays
     small and a filter on the reason that Catalyst moves down to the scan
     repeats the parse once, not once per key.
     """
@@ -109,28 +102,31 @@ def parse_json_records(
         values = [by_key[name] for name, _ in fields]
     else:
         values = [F.variant_get(obj, path, "variant") for path in paths]
-    keys = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("name"), F.lit(_kind(kind)).alias("kind"),
-                F.lit(name in required).alias("required"), v.alias("v"),
-            )
-            for (name, kind), v in zip(fields, values)
-        ]
-    )
+    keys: dict[str, list[Column]] = {}
+    slots = []
+    for at, ((name, kind), v) in enumerate(zip(fields, values)):
+        same_kind = keys.setdefault(_kind(kind), [])
+        slots.append((name, _kind(kind), len(same_kind)))
+        same_kind.append(
+            F.struct(F.lit(at).alias("at"), F.lit(name).alias("name"), F.lit(name in required).alias("required"), v.alias("v"))
+        )
     one = F.coalesce(
         F.schema_of_variant(obj).startswith("OBJECT") & F.variant_get("_w", "$[1]", "variant").isNull(), F.lit(False)
     )
-    d = d.select(*keep, F.col("_w").isNull().alias("_invalid"), one.alias("_one"), F.transform(keys, _read_key).alias("_k"))
-    first_bad = F.try_element_at(F.filter("_k", lambda x: x["bad"]), F.lit(1))["name"]
-    first_missing = F.try_element_at(F.filter("_k", lambda x: x["missing"]), F.lit(1))["name"]
+    read = [F.transform(F.array(*same_kind), _reader(kind)).alias(f"_{kind}") for kind, same_kind in keys.items()]
+    d = d.select(*keep, F.col("_w").isNull().alias("_invalid"), one.alias("_one"), *read)
+
+    def first(verdict: str) -> Column:
+        """Name of the first key, in field order, with this verdict."""
+        found = [F.transform(F.filter(f"_{kind}", lambda x: x[verdict]), lambda x: F.struct(x["at"], x["name"].alias("name"))) for kind in keys]
+        return F.array_min(F.concat(*found))["name"]
+
     reason = (
         F.when(F.col("_invalid"), F.lit("invalid_json"))
         .when(~F.col("_one"), F.lit("not_one_object"))
-        .otherwise(F.coalesce(F.concat(F.lit("bad_"), first_bad), F.concat(F.lit("missing_"), first_missing)))
+        .otherwise(F.coalesce(F.concat(F.lit("bad_"), first("bad")), F.concat(F.lit("missing_"), first("missing"))))
     )
-    slot = {"string": "s", "int": "i", "bigint": "l", "double": "d"}
-    typed = [F.col("_k")[i][slot[_kind(kind)]].alias(name) for i, (name, kind) in enumerate(fields)]
+    typed = [F.col(f"_{kind}")[i]["value"].alias(name) for name, kind, i in slots]
     out = F.struct(*[F.col(c) for c in keep], *typed, reason.alias(REASON))
     # The generator is an evaluation barrier: a later filter (good or bad
     # records) cannot be rewritten below it, so each record is parsed once.
