@@ -102,6 +102,21 @@ def test_repeated_lines_equal_all_pairs(spark, empty):
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_among_many_edits_of_one_line(spark):
+    r = random.Random(8)
+    base, lines = words(60, 4), []
+    for _ in range(60):
+        line = list(base[: r.choice([20, 50, 60])])
+        for _ in range(r.randrange(4)):
+            line[r.randrange(len(line))] = f"new{r.randrange(50)}"
+        lines.append(line)
+    sets = [{tuple(line[k : k + 5]) for k in range(len(line) - 4)} for line in lines]
+    later = {(j // 6, j % 6) for j in range(60) if any(100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) for i in range(j))}
+    rows = [(d, "\n".join(" ".join(line) for line in lines[6 * d : 6 * d + 6])) for d in range(10)]
+    assert 10 < len(later) < 59
+    assert {tuple(x) for x in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == later
+
+
 def test_quality_measures(docs, empty):
     got = quality_rules.quality_verdicts(docs)
     for r in got.collect():

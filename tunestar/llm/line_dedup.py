@@ -10,21 +10,27 @@ reach t, and the full sets decide about the rest.  Of similar lines the later on
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.quality_rules import let
+from tunestar.llm.quality_rules import SPACE, let
 from tunestar.llm.tables import stored
 
 #: Token counts are kept for this many groups of hashes, a bound on what the driver reads.
-COUNTERS = 2**18
+COUNTERS = 2**16
 
 
 def _tokens(line: Column, width: int) -> Column:
-    """Distinct shingle hashes of a line of ``width`` or more words with one blank between them."""
+    """Distinct shingle hashes of a line with one blank between its words; null if it has fewer than ``width``."""
     return let(
         F.split(line, " "),
-        lambda words: F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - width + 1), lambda i: F.hash(F.slice(words, i, width)))),
+        lambda words: F.when(
+            F.size(words) >= width,
+            F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(words) - width), lambda i: F.hash(*[F.get(words, i + k) for k in range(width)]))),
+        ),
     )
 
 
@@ -36,52 +42,48 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines.  Rows without an id are left out.  Of repeated rows with one id all but
     one line of equal number are taken for the same line.
     """
-    text = F.col(text_col)
-    lines = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line")).where("doc_id is not null")
-    inner = F.regexp_replace("line", r"[\x20\x09-\x0D]+", " ")
-    lines = lines.withColumn("line", F.btrim(inner)).where(F.size(F.split("line", " ")) >= width)
+    split = F.posexplode(F.split(text_col, "\n")).alias("line_no", "line")
+    lines = docs.select(F.col(id_col).cast("long").alias("doc_id"), split).where("doc_id is not null")
+    # Few lines hold white space other than single blanks, and finding that out is cheaper than replacing it.
+    other_space = reduce(or_, [F.col("line").contains(c) for c in ("  ", *SPACE[1:])])
+    line = F.when(other_space, F.regexp_replace("line", r"[\x20\x09-\x0D]+", " ")).otherwise(F.col("line"))
+    lines = lines.withColumn("line", F.btrim(line))
     key = [F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), F.col("line")).alias("k2")]
-    place = F.struct("doc_id", "line_no")
+    sets = stored(lines.select("doc_id", "line_no", *key, _tokens(F.col("line"), width).alias("tokens")), "line-tokens").where("tokens is not null")
 
     # Equal lines: the first one stays and speaks for them in the join.
-    keyed = lines.select(place.alias("place"), *key)
-    firsts = keyed.groupBy("k1", "k2").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    repeats = stored(firsts.where("n > 1"), "repeated-lines")
-    later = keyed.join(repeats, ["k1", "k2"]).where("place <> first").select("place.*")
-
-    # Every line gets a number that sorts by place, so the join rows stay small.
-    sets = lines.select("doc_id", "line_no", *key, _tokens(F.col("line"), width).alias("tokens"))
-    sets = sets.join(repeats.select("k1", "k2", "first"), ["k1", "k2"], "left").where("first is null or first = struct(doc_id, line_no)")
-    sets = stored(sets.select("doc_id", "line_no", "tokens"), "line-tokens")
+    place = F.struct("doc_id", "line_no")
+    repeats = sets.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = stored(sets.join(repeats, ["k1", "k2"]).where(place != F.col("first")).select("doc_id", "line_no").distinct(), "equal-lines")
 
-    slot = F.pmod(F.col("token"), F.lit(COUNTERS))
+    slot = F.col("token").bitwiseAND(COUNTERS - 1)
     counts = {r[0]: r[1] for r in sets.select(F.explode("tokens").alias("token")).groupBy(slot.alias("slot")).count().collect()}
     usual = max(1, sum(counts.values()) // COUNTERS)
     # How often tokens of each group occur, in doublings beyond the usual count.
     levels = ",".join(str((counts.get(i, 0) // usual).bit_length()) for i in range(COUNTERS))
     level = F.split(F.lit(levels), ",").cast("array<bigint>")
-    ordered = F.sort_array(F.transform("tokens", lambda t: F.element_at(level, F.pmod(t, F.lit(COUNTERS)) + 1) * F.lit(2**32) + t))
+    ordered = F.sort_array(F.transform("tokens", lambda t: F.coalesce(F.get(level, t.bitwiseAND(COUNTERS - 1)) * F.lit(2**32) + t, F.lit(0).cast("long"))))
     size = F.size("tokens")
-    prefix = size - F.ceil(size * percent / 100).cast("int") + 1
-    heads = sets.select("doc_id", "line_no", size.alias("size"), F.posexplode(F.slice(ordered, F.lit(1), prefix)).alias("at", "token"))
+    prefix = F.slice(ordered, F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
+    prefixes = sets.select("doc_id", "line_no", size.alias("size"), prefix.alias("prefix")).join(later, ["doc_id", "line_no"], "left_anti")
+    heads = stored(prefixes, "line-prefixes").select("doc_id", "line_no", "size", F.posexplode("prefix").alias("at", "token"))
     # Most tokens lead one line only and bring no lines together.
-    shared = stored(heads.groupBy("token").count().where("count > 1").select("token"), "shared-tokens")
+    shared = heads.groupBy("token").count().where("count > 1").select("token")
     heads = stored(heads.join(shared, "token"), "line-heads")
 
     def met(a: DataFrame, b: DataFrame) -> DataFrame:
         """Pairs of an earlier line of ``a`` and a later one of ``b`` that can be alike, with the number of tokens they met by."""
         a, b = a.alias("a"), b.alias("b")
         earlier = (F.col("a.doc_id") < F.col("b.doc_id")) | (F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.line_no") < F.col("b.line_no"))
-        sizes = F.col("a.size") + F.col("b.size")
-        alike = (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")) & (
-            # The shared token and all that can follow it in both lines must suffice.
-            (100 + percent) * (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) + F.least("a.at", "b.at")) >= percent * sizes
-        )
+        # All that two lines share comes at or after the first token they share, so enough must be left there in both.
+        # This also leaves out lines of too different sizes.
+        left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+        alike = (100 + percent) * left >= percent * (F.col("a.size") + F.col("b.size"))
         pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & earlier & alike)
         return pairs.groupBy(F.struct("a.doc_id", "a.line_no").alias("x"), F.struct("b.doc_id", "b.line_no").alias("y")).agg(F.count("*").alias("shared"))
 
-    held = sets.select(F.struct("doc_id", "line_no").alias("place"), "tokens").join(heads.select(F.struct("doc_id", "line_no").alias("place")).distinct(), "place")
-    held = stored(held, "paired-lines")
+    held = sets.select("doc_id", "line_no", "tokens").join(heads.select("doc_id", "line_no").distinct(), ["doc_id", "line_no"])
+    held = stored(held.select(place.alias("place"), "tokens"), "paired-lines")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Later lines of the pairs whose full sets are alike."""
