@@ -39,6 +39,20 @@ def test_recommendations_beat_or_match_popularity_on_later_plays(spark, small):
     assert _recall(later, recs) >= _recall(later, baseline) - 1e-12
 
 
+def test_recommendations_for_a_listener_who_has_played_nearly_everything(spark):
+    day = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    plays = [(1, f"s{i:02}", day) for i in range(12)] + [(2, f"s{i:02}", day) for i in range(9)] + [(3, "s12", day)]
+    fact = spark.createDataFrame(plays, "user_id long, song_id string, start_time timestamp")
+    catalog = spark.createDataFrame([(f"s{i:02}",) for i in range(30)] + [(None,), ("s20",)], "song_id string")
+    recs = {}
+    for r in models.song_recommendations(fact, catalog=catalog).orderBy("user_id", "rank").collect():
+        recs.setdefault(r["user_id"], []).append((r["rank"], r["song_id"]))
+    assert {u: [rank for rank, _ in rows] for u, rows in recs.items()} == {u: list(range(1, 11)) for u in (1, 2, 3)}
+    assert [s for _, s in recs[1]] == ["s12"] + [f"s{i}" for i in range(13, 22)]
+    assert {s for _, s in recs[2][:4]} == {"s09", "s10", "s11", "s12"}
+    assert len({s for _, s in recs[3]} - {"s12"}) == 10
+
+
 def test_classifier_and_segment_outputs(spark, small):
     churn = jobs.churn_prediction(spark, small)
     rows = churn.collect()

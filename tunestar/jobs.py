@@ -409,7 +409,7 @@ def level_upgrade_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.song_recommendations(_fact(spark, data_dir))
+    return models.song_recommendations(_fact(spark, data_dir), catalog=tables.song_catalog(spark, data_dir))
 
 
 # -- building blocks ---------------------------------------------------------------
