@@ -26,3 +26,9 @@ def test_pipeline_keeps_columns_and_encodes(spark, data_root, folder):
         assert left.columns == docs.columns
     out = corpus_pipeline.run(spark, path)
     assert 0 < out.count() <= docs.count() and out.where("size(ids) = 0").count() == 0
+
+
+def test_later_copy_leaves_no_short_lines_behind(spark, data_root):
+    text = "A line of more than five words.\nHaanth.\n\nAnother line of more than five words."
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    assert [tuple(r) for r in corpus_pipeline.drop_repeated_lines(spark, docs, data_root).collect()] == [(1, text)]

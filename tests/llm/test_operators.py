@@ -96,12 +96,18 @@ def test_repeated_lines_equal_all_pairs(spark, empty):
     rows = [(1, " ".join(long) + "\nshort line\nfive words are enough here"), (2, "short line\n" + " ".join(edited)), (3, "five  words are enough\there\n\nlast"), (4, None), (5, "")]
     rows.append((6, " ".join(words(40, 8)) + "\n" + " ".join(long)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 1), (3, 0), (6, 1)}
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 0), (2, 1), (3, 0), (6, 1)}
     left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert left == {1: rows[0][1], 2: "short line", 3: "\nlast", 4: None, 5: "", 6: " ".join(words(40, 8))}
+    assert left == {1: rows[0][1], 2: "", 3: "\nlast", 4: None, 5: "", 6: " ".join(words(40, 8))}
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_repeated_short_lines(spark):
+    rows = [(1, "All rights reserved.\n\nOne\nfour words stand here"), (2, "\nAll  rights reserved. \nall rights\n\nOne"), (3, "One\nOne two\nfour words stand here\nOne two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(2, 1), (2, 4), (3, 0), (3, 2), (3, 3)}
+
+
 def test_repeated_lines_among_many_edits_of_one_line(spark):
     r = random.Random(8)
     base, lines = words(60, 4), []

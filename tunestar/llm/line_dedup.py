@@ -6,6 +6,9 @@ token among the first ``n - ceil(t * n) + 1`` of each.  Only those prefixes are
 joined.  The sizes and the places of the shared token leave out pairs that can't
 reach t, and the full sets decide about the rest.  Of similar lines the later ones
 (by document id, then line number) are removed.
+
+A line of one to four words has its whole word sequence as its one token.  Only an
+equal line holds that too, so such lines are matched as a whole and need no join.
 """
 
 from __future__ import annotations
@@ -38,8 +41,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Lines to remove: those whose shingles are ``percent`` or more alike to those of an earlier line.
 
     Returns ``doc_id`` and ``line_no`` (from 0, lines end at a line feed).  Lines of
-    fewer than ``width`` words are never removed.  Null and empty texts have no such
-    lines.  Rows without an id are left out.  Of repeated rows with one id all but
+    fewer than ``width`` words are alike if they are equal.  Lines without words are
+    never removed.  Null and empty texts have no such lines.  Rows without an id are left out.  Of repeated rows with one id all but
     one line of equal number are taken for the same line.
     """
     split = F.posexplode(F.split(text_col, "\n")).alias("line_no", "line")
@@ -47,14 +50,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Few lines hold white space other than single blanks, and finding that out is cheaper than replacing it.
     other_space = reduce(or_, [F.col("line").contains(c) for c in ("  ", *SPACE[1:])])
     line = F.when(other_space, F.regexp_replace("line", r"[\x20\x09-\x0D]+", " ")).otherwise(F.col("line"))
-    lines = lines.withColumn("line", F.btrim(line))
+    lines = lines.withColumn("line", F.btrim(line)).where("line <> ''")
     key = [F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), F.col("line")).alias("k2")]
-    sets = stored(lines.select("doc_id", "line_no", *key, _tokens(F.col("line"), width).alias("tokens")), "line-tokens").where("tokens is not null")
+    all_lines = stored(lines.select("doc_id", "line_no", *key, _tokens(F.col("line"), width).alias("tokens")), "line-tokens")
+    sets = all_lines.where("tokens is not null")
 
     # Equal lines: the first one stays and speaks for them in the join.
     place = F.struct("doc_id", "line_no")
-    repeats = sets.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = stored(sets.join(repeats, ["k1", "k2"]).where(place != F.col("first")).select("doc_id", "line_no").distinct(), "equal-lines")
+    repeats = all_lines.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = stored(all_lines.join(repeats, ["k1", "k2"]).where(place != F.col("first")).select("doc_id", "line_no").distinct(), "equal-lines")
 
     slot = F.col("token").bitwiseAND(COUNTERS - 1)
     counts = {r[0]: r[1] for r in sets.select(F.explode("tokens").alias("token")).groupBy(slot.alias("slot")).count().collect()}
