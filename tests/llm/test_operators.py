@@ -175,6 +175,14 @@ def test_licenses(spark, empty):
     assert licenses.license_labels(empty).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    mit = "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation\n# files (the Software), to deal"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    rows = [(1, mit), (2, "Some text\n\n" + bsd), (3, "All rights\nreserved."), (4, "All of it is new\nand rights are for those who\nhave reserved")]
+    got = {r.doc_id: r.notices for r in licenses.license_labels(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ["mit"], 2: ["bsd"], 3: ["all-rights-reserved"], 4: []}
+
+
 def test_every_speaker_gets_a_rendering(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, None, None), (2, 0, "system", "alone"), (None, 0, "ann", "lost")]

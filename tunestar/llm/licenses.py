@@ -1,6 +1,8 @@
 """License notices in texts, by an exact containment join with notice templates.
 
-A template matches a block (a line) that holds nine tenths of its distinct words.
+A template matches a block that holds nine tenths of its distinct words.  Blocks are
+lines and, as notices are often wrapped, the words around each rare word of a
+template, as far as the template is long, whatever lines they stand on.
 The words of all templates are ordered by how often the corpus uses them.  A block
 that reaches the threshold must hold one of a template's rarest words, as many as
 the threshold lets it miss and one more, so other blocks are passed over.
@@ -47,8 +49,12 @@ def _lower_words(text: Column) -> Column:
     return _words(F.translate(text, _UPPER, _LOWER))
 
 
+def _all_words(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower())
+
+
 def _template_words(text: str) -> list[str]:
-    return list(dict.fromkeys(re.findall("[a-z0-9]+", text.lower())))
+    return list(dict.fromkeys(_all_words(text)))
 
 
 def word_counts(text: DataFrame, words: list[str]) -> dict[str, int]:
@@ -72,6 +78,7 @@ def license_labels(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     needed = [math.ceil(CONTAINED * len(ws)) for _, ws in templates]
     ordered = [(label, sorted(ws, key=lambda w: (counts.get(w, 0), w))) for label, ws in templates]
     prefixes = sorted({w for (_, ws), need in zip(ordered, needed) for w in ws[: len(ws) - need + 1]})
+    reach = [len(_all_words(notice)) for _, notice in TEMPLATES]
     rare = rf"(?i)(?<!{_LETTER})(?:{'|'.join(prefixes)})(?!{_LETTER})"
     phrase = "(?i)" + "|".join(rf"(?<!{_LETTER}){_BREAK.join(p.split())}(?!{_LETTER})" for p in PHRASES)
 
@@ -89,23 +96,40 @@ def license_labels(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def places(words: Column) -> Column:
         return F.concat(*[phrase_places(words, p, label) for p, label in PHRASES.items()])
 
-    def notices(blocks: Column) -> Column:
+    def notices(blocks: Column, text_words: Column, marks: Column) -> Column:
         shares = []
-        for (label, words), need in zip(ordered, needed):
+        for (label, words), need, far in zip(ordered, needed, reach):
             tokens = F.array(*map(F.lit, words))
-            common = F.array_max(F.transform(blocks, lambda b: F.when(F.size(b) >= need, F.size(F.array_intersect(b, tokens)))))
+            in_block = F.array_max(F.transform(blocks, lambda b: F.when(F.size(b) >= need, F.size(F.array_intersect(b, tokens)))))
+
+            def around(i: Column) -> Column:
+                first = F.greatest(i - far + 1, F.lit(0))
+                return F.size(F.array_intersect(F.slice(text_words, first + 1, i + far - first), tokens))
+
+            common = F.greatest(in_block, F.array_max(F.transform(marks, around)))
             shares.append(F.struct(F.lit(label).alias("label"), (F.coalesce(common, F.lit(0)) / len(words)).alias("share"), (F.coalesce(common, F.lit(0)) >= need).alias("found")))
         return F.array(*shares)
 
     t = F.col("_text")
     blocks = F.transform(F.filter(F.split(t, "\n"), lambda line: line.rlike(rare)), _lower_words)
+    rare_words = F.array(*map(F.lit, prefixes))
+
+    def marked(words: Column) -> Column:
+        """Places of the rare words."""
+        return F.array_compact(F.transform(words, lambda w, i: F.when(F.array_contains(rare_words, w), i)))
+
+    def wrapped(blocks: Column) -> Column:
+        # A text of one line is one block already.
+        words = F.when(t.contains("\n"), _lower_words(t)).otherwise(F.array().cast("array<string>"))
+        return let(words, lambda ws: let(marked(ws), lambda marks: notices(blocks, ws, marks)))
+
     no_places = F.array().cast("array<struct<word:long,label:string>>")
     none = F.array().cast("array<struct<label:string,share:double,found:boolean>>")
     rows = docs.select(F.col(id_col), text.alias("_text")).select(
         F.col(id_col),
         F.size(_words(t)).cast("long").alias("n_words"),
         F.when(t.rlike(phrase), let(_lower_words(t), places)).otherwise(no_places).alias("places"),
-        F.when(t.rlike(rare), let(blocks, notices)).otherwise(none).alias("shares"),
+        F.when(t.rlike(rare), let(blocks, wrapped)).otherwise(none).alias("shares"),
     )
     share = F.coalesce(F.array_max(F.transform("shares", lambda s: s["share"])), F.lit(0.0))
     return rows.select(
