@@ -157,6 +157,19 @@ def test_benchmark_items_are_found_after_edits(spark, docs, empty):
     assert decontamination.benchmark_matches(empty, benchmark).count() == 0
 
 
+def test_benchmark_items_are_found_after_lost_and_added_words(spark):
+    item = words(15, 78)
+    lost, added = item[:4] + item[5:9] + item[10:], item[:4] + ["new"] + item[4:9] + ["more"] + item[9:]
+    edits = {1: lost, 2: added, 3: item[:7] + item[8:], 4: item[1:]}
+    rows = [(i, " ".join(words(30, i) + e + words(30, i + 9))) for i, e in edits.items()] + [(i + 10, " ".join(e)) for i, e in edits.items()]
+    benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id: (r.distance, r.first_word, r.n_words) for r in found if r.doc_id not in (4, 14)} == {
+        1: (2, 30, 13), 2: (2, 30, 17), 3: (1, 30, 14), 11: (2, 0, 13), 12: (2, 0, 17), 13: (1, 0, 14)
+    }
+    assert {r.doc_id: r.distance for r in found if r.doc_id in (4, 14)} == {4: 1, 14: 1}
+
+
 def test_personal_data(spark, empty):
     # Made-up addresses and numbers.
     text = "é mail a.b@c.example, ip 10.0.0.256 or 10.0.0.25; card 4539 1488 0343 6467 not 4539 1488 0343 6468; +1 (555) 010-9999, GB82 WEST 1234 5698 7654 32"

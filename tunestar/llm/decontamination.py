@@ -5,8 +5,11 @@ writes the current word and moves on or stays, as a random bit of that word and
 step says.  Walks over texts that are a few edits apart fall back into step, so a
 small edit distance becomes a small number of differing places.  Sampling a few
 places then gives equal keys for similar texts.  Windows of a document as long as
-a benchmark item meet the items of equal keys in any of ``WALKS`` walks, and the
-exact edit distance decides.
+a benchmark item meet the items of equal keys in any of ``WALKS`` walks.  The exact
+edit distance of the item to the closest stretch of words, of any length, in and
+around the window decides.  Walks may miss a pair at the largest distance, so windows
+also meet the items that have one of their rarest word pairs in them, as many as the
+edits can break and one more.
 
 Windows that hold too few word pairs of any benchmark item to be within the
 allowed distance are left out first; no match is lost by that, because each edit
@@ -61,23 +64,40 @@ def _keys(windows: list[np.ndarray]) -> np.ndarray:
     return key
 
 
-def edit_distance(a: list, b: list) -> int:
-    """Words to insert, delete or replace; one column of the table at a time, as bits of an integer."""
-    if not a:
-        return len(b)
+def _distances(a: list, b: list, anywhere: bool) -> list[int]:
+    """Words to insert, delete or replace between ``a`` and a stretch of ``b``, for each end of the stretch.
+
+    The stretch starts ``anywhere`` or with ``b``.  One column of the table at a time, as bits of an integer.
+    """
     held: dict = defaultdict(int)
     for i, x in enumerate(a):
         held[x] |= 1 << i
     full, top = (1 << len(a)) - 1, 1 << (len(a) - 1)
-    plus, minus, distance = full, 0, len(a)
+    plus, minus, distances = full, 0, [len(a)]
     for x in b:
         same = held.get(x, 0)
         level = (((same & plus) + plus) ^ plus) | same | minus
         up, down = minus | ~(level | plus) & full, plus & level
-        distance += bool(up & top) - bool(down & top)
-        up = up << 1 | 1
+        distances.append(distances[-1] + bool(up & top) - bool(down & top))
+        up = up << 1 | (not anywhere)
         plus, minus = (down << 1 | ~(level | up)) & full, up & level & full
-    return distance
+    return distances
+
+
+def closest_stretch(item: list, words: list, most: int) -> tuple[int, int, int] | None:
+    """Distance, first word and length of the stretch of ``words`` closest to ``item``; None if over ``most`` edits away.
+
+    Of equally close ones the nearest to the item's length counts, then the first.
+    """
+    ends = _distances(item, words, True)
+    least = min(ends)
+    if least > most:
+        return None
+    places = []
+    for end in (k for k, distance in enumerate(ends) if distance == least):
+        back = _distances(item[::-1], words[max(0, end - len(item) - least) : end][::-1], False)
+        places += [(abs(n - len(item)), end - n, n) for n, distance in enumerate(back) if distance == least]
+    return least, *min(places)[1:]
 
 
 class Items:
@@ -101,60 +121,86 @@ class Items:
             for table, keys in zip(self.lookup, _keys(self.words[first : first + 500]).tolist()):
                 for i, key in enumerate(keys, first):
                     table[key].append(i)
+        # For each length and word pair the items that have it among their rarest.
+        self.rare: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        pairs = [shingle_hashes(w, 2) for w in self.words]
+        values, counts = np.unique(np.concatenate([*pairs, np.zeros(0, np.uint64)]), return_counts=True)
+        for i, own in enumerate(pairs):
+            order = np.lexsort((own, counts[np.searchsorted(values, own)]))
+            for pair in set(own[order[: 2 * int(share * len(self.words[i])) + 1]].tolist()):
+                self.rare[len(self.words[i])][pair].append(i)
+        self.rare = {n: dict(table) for n, table in self.rare.items()}
 
     @staticmethod
     def _slots(words: np.ndarray) -> np.ndarray:
         return shingle_hashes(words, 2) >> np.uint64(64 - _FILTER_BITS)
 
-    def _windows(self, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Text, first word and words of each window with enough pairs of items of its length."""
+    def _windows(self, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Windows with enough pairs of items of their length: text, first word around, words around and words.
+
+        The words around are as many on each side as an item can have edits.  A window may
+        pass the end of its text by as many, for items that lost words there.
+        """
         words, bounds = word_hashes(texts)
-        if len(words) < 2:
+        if len(words) < 2 or not self.lengths:
             return
-        held = self.pairs[self._slots(words)]
+        padded = np.concatenate([words, np.ones(self.lengths[-1] + 1, np.uint64)])
+        held = self.pairs[self._slots(padded)]
         hits = np.flatnonzero(held)
         for n in self.lengths:
             seen = set()
-            least = n - 1 - 2 * int(self.share * n)
+            edits = int(self.share * n)
+            least = n - 1 - 2 * edits
             # Runs of ``least`` hits that fit into a window, and the first words of the windows around each.
             spans = hits[least - 1 :] - hits[: max(0, len(hits) - least + 1)]
             close = np.flatnonzero(spans <= n - 2)
             room = n - 1 - spans[close]
             before = np.arange(room.sum()) - np.repeat(np.cumsum(room) - room, room)
             windows = np.unique(np.repeat(hits[close], room) - before)
-            windows = windows[(windows >= 0) & (windows + n <= len(words))]
+            windows = windows[(windows >= 0) & (windows + n - edits <= len(words))]
             for some in np.array_split(windows, len(windows) // 10_000 + 1):
                 own = held[some[:, None] + np.arange(n - 1)] >> np.uint64(n % 64) & np.uint64(1)
                 some = some[own.sum(1) >= least]
                 owner = np.searchsorted(bounds, some, "right") - 1
-                within = some + n <= bounds[owner + 1]
+                within = some + n - edits <= bounds[owner + 1]
                 for start, text in zip(some[within].tolist(), owner[within].tolist()):
-                    window = words[start : start + n]
-                    # Of equal windows in a text the first one tells all.
-                    key = text, window.tobytes()
+                    first, end = int(bounds[text]), int(bounds[text + 1])
+                    window = words[start : min(start + n, end)]
+                    if len(window) < n:
+                        window = np.concatenate([window, np.ones(n - len(window), np.uint64)])
+                    low = max(first, start - edits)
+                    around = words[low : min(start + n + edits, end)]
+                    # Of windows in a text that are equal with all around them the first one tells all.
+                    key = text, window.tobytes(), around.tobytes()
                     if key not in seen:
                         seen.add(key)
-                        yield text, start - int(bounds[text]), window
+                        yield text, low - first, around, window
 
     def search(self, texts: list[str]) -> dict[tuple[int, int], tuple[int, int, int]]:
         """Best match (distance, first word, words) for each pair of a text's position and an item's position."""
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        windows = (w for first, last in slices(texts) for w in ((first + t, s, x) for t, s, x in self._windows(texts[first:last])))
+        windows = (w for first, last in slices(texts) for w in ((first + t, *rest) for t, *rest in self._windows(texts[first:last])))
         while some := list(islice(windows, 500)):
             tried: Counter = Counter()
-            for table, keys in zip(self.lookup, _keys([w for _, _, w in some]).tolist()):
+            for table, keys in zip(self.lookup, _keys([w[-1] for w in some]).tolist()):
                 for k, key in enumerate(keys):
                     if key in table:
                         tried.update((k, i) for i in table[key])
+            for k, (*_, window) in enumerate(some):
+                table = self.rare[len(window)]
+                near = {i for pair in shingle_hashes(window, 2).tolist() if pair in table for i in table[pair]}
+                tried.update((k, i) for i in near)
             # Pairs that met in most walks come first: after an exact match nothing is left to find.
             for k, i in sorted(tried, key=lambda pair: (-tried[pair], pair)):
-                text, start, window = some[k]
-                if best.get((text, i), (1,))[0] == 0:
+                text, low, around, _ = some[k]
+                known = best.get((text, i))
+                if known and known[0] == 0:
                     continue
-                distance, n = edit_distance(window.tolist(), self.words[i].tolist()), len(window)
-                found = (distance, start, n)
-                if distance <= int(self.share * n) and found < best.get((text, i), (n + 1, 0, 0)):
-                    best[text, i] = found
+                n = len(self.words[i])
+                match = closest_stretch(self.words[i].tolist(), around.tolist(), known[0] if known else int(self.share * n))
+                if match:
+                    found = (match[0], low + match[1], match[2])
+                    best[text, i] = min(found, known or found, key=lambda m: (m[0], abs(m[2] - n), m[1]))
         return best
 
 
