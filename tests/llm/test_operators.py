@@ -213,3 +213,13 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert (got[100], got[101], got[102]) == ("A & B one two three", "", "")
     assert all(got[i] == f"Story {i} is new" for i in range(12))
+
+
+def test_page_wrapper_keeps_its_own_texts(spark):
+    links = "".join(f"<p><a href='/{k}'>Link {k}</a></p>" for k in range(10))
+    site = [(i, "http://h.example/p", f"<body><div class='wrap'>{links}<p>Story {i}</p><p>goes on {i}</p><div class='end'><p>and ends {i}</p></div></div></body>") for i in range(12)]
+    # The same few words on all pages, in a layout of its own on each.
+    site += [(i, "http://t.example/p", f"<body><div class='facts'>{'<p>yes</p>' * i}<h2>no</h2></div></body>") for i in range(20, 32)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(site, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Story {i} goes on {i} and ends {i}" for i in range(12))
+    assert all(got[i] == "yes " * i + "no" for i in range(20, 32))

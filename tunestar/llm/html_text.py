@@ -3,8 +3,10 @@
 Pages of one host share a layout.  Their element trees are merged: elements with the
 same path (tags and classes from the body down) are one node of the site's style
 tree.  A node matters if its texts differ from page to page, measured by how little
-the entropy of its contents over the pages comes near its maximum, and if its layout
-varies.  Branches of low importance are taken out of every page of the host.
+the entropy of its contents over the pages comes near its maximum, and if its layout,
+the sequence of elements in it, varies.  Texts are the leaves of the tree.  A text goes
+if both it and the node around it are of low importance, so neither a wrapper nor a
+menu takes a text with it that few pages have.
 
 Elements that name their own purpose need no statistics: ``article`` and ``main``
 hold text; ``nav``, ``footer``, ``aside``, forms and elements whose class speaks of
@@ -14,6 +16,7 @@ keep their undecided branches.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -39,6 +42,8 @@ IMPLIED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 MIN_PAGES = 8
 MIN_IMPORTANCE = 0.35
+#: Each further layout of a node leaves its texts this share of their weight against the layouts.
+FADING = 0.9
 
 
 class _Page(HTMLParser):
@@ -49,6 +54,7 @@ class _Page(HTMLParser):
         self.open: list[tuple[str, bool, bool, str]] = []
         self.blocks: list[tuple[str, str]] = []
         self.held: list[str] = []
+        self.layouts: dict[str, list[str]] = {}
 
     def _state(self) -> tuple[bool, bool, str]:
         return self.open[-1][1:] if self.open else (False, False, "")
@@ -73,6 +79,8 @@ class _Page(HTMLParser):
                 if self.open[k][0] in CONTAINERS | MAIN_TAGS | NOISE_TAGS:
                     break
         noise, main, path = self._state()
+        if path and not noise and tag in BLOCKS:
+            self.layouts.setdefault(path, []).append(tag)
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         noise = noise or tag in NOISE_TAGS or tag == "header" and not main or tag in BLOCKS and tag not in MAIN_TAGS | {"body", "html"} and bool(NOISE_WORDS.search(named))
         main = main or tag in MAIN_TAGS
@@ -97,42 +105,61 @@ class _Page(HTMLParser):
         self.held.append(data)
 
 
-def page_blocks(html: str) -> list[tuple[str, str]]:
-    """Text blocks of a page outside elements known as noise, with their container's path ("": main text)."""
+def _parsed(html: str) -> _Page:
     page = _Page()
     # A page cut off inside a tag ends before it.
     page.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html))
     page.close()
     page._end_block()
-    return page.blocks
+    return page
+
 
+def page_blocks(html: str) -> list[tuple[str, str]]:
+    """Text blocks of a page outside elements known as noise, with their container's path ("": main text)."""
+    return _parsed(html).blocks
 
-def _branches(path: str) -> Iterator[str]:
-    parts = path.split(">")[1:]
-    return (">".join(["", *parts[: k + 1]]) for k in range(len(parts)))
 
+def _key(path: str, text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
-def style_importance(pages: DataFrame) -> DataFrame:
-    """Importance (0 to 1) of each branch of each host's style tree, from ``host`` and ``html``.
+
+_CONTENTS = pa.schema([("host", pa.string()), ("node", pa.int64()), ("is_layout", pa.bool_()), ("content", pa.int64())])
+
+
+def unimportant_texts(pages: DataFrame) -> DataFrame:
+    """Keys of the texts to leave out on each ``host``, as the array ``noise``, from ``host`` and ``html``.
 
     A text that stands on every page adds nothing, one that stands on a single page adds
-    its full weight: with a text on k of m pages, its entropy is log(k) / log(m).
-    Only branches that no element name decides are listed.
+    its full weight: with a text on k of m pages, its entropy is log(k) / log(m).  A node
+    that has the same layout on all its pages is as important as its texts.  The more
+    layouts it has, the more their own entropy counts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = {(branch, text) for path, text in page_blocks(html or "") if path for branch in _branches(path)}
-                rows += [{"host": host, "branch": b, "content": t} for b, t in found]
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("host", pa.string()), ("branch", pa.string()), ("content", pa.string())]))
-
-    contents = pages.select("host", "html").mapInArrow(run, "host string, branch string, content string")
-    counted = contents.groupBy("host", "branch", F.xxhash64("content").alias("content")).agg(F.count("*").alias("k"))
+                page = _parsed(html or "")
+                found = {(path, False, _key(path, text)) for path, text in page.blocks if path}
+                found |= {(path, True, _key(path, " ".join(page.layouts.get(path, ())))) for path, _, _ in found}
+                rows += [{"host": host, "node": _key(path, ""), "is_layout": layout, "content": content} for path, layout, content in found]
+            yield pa.RecordBatch.from_pylist(rows, schema=_CONTENTS)
+
+    contents = pages.select("host", "html").mapInArrow(run, "host string, node long, is_layout boolean, content long")
+    counted = contents.groupBy("host", "node", "is_layout", "content").agg(F.count("*").alias("k"))
     sizes = pages.groupBy("host").agg(F.count("*").alias("m")).where(F.col("m") >= MIN_PAGES)
-    weight = 1 - F.ln("k") / F.ln("m")
-    return counted.join(sizes, "host").groupBy("host", "branch").agg((F.sum(weight * F.col("k")) / F.sum("k")).alias("importance"))
+    weight, layout, text = 1 - F.ln("k") / F.ln("m"), F.when(F.col("is_layout"), F.col("k")), F.when(~F.col("is_layout"), F.col("k"))
+    nodes = counted.join(sizes, "host").groupBy("host", "node").agg(
+        F.sum(layout).alias("n"),
+        F.count(layout).alias("layouts"),
+        F.sum(layout * F.ln(layout)).alias("alike"),
+        (F.sum(weight * text) / F.sum(text)).alias("texts"),
+        F.collect_list(F.when(~F.col("is_layout") & (weight < MIN_IMPORTANCE), F.col("content"))).alias("low"),
+    )
+    varied = F.when(F.col("n") > 1, 1 - F.col("alike") / F.col("n") / F.ln("n")).otherwise(1.0)
+    faded = F.pow(F.lit(FADING), F.col("layouts"))
+    low = nodes.where((1 - faded) * varied + faded * F.col("texts") < MIN_IMPORTANCE)
+    return low.groupBy("host").agg(F.flatten(F.collect_list("low")).alias("noise"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -144,14 +171,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", host.alias("host"), "html")
-    low = stored(style_importance(rows).where(F.col("importance") < MIN_IMPORTANCE).groupBy("host").agg(F.sort_array(F.collect_set("branch")).alias("noise")), "style-trees")
+    low = stored(unimportant_texts(rows), "style-trees")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for html, noise in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 gone = set(noise or ())
-                texts.append(" ".join(t for path, t in page_blocks(html or "") if not gone or gone.isdisjoint(_branches(path))))
+                texts.append(" ".join(t for path, t in page_blocks(html or "") if not gone or not path or _key(path, t) not in gone))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     joined = rows.join(low, "host", "left").select("page_id", "url", "html", "noise")
