@@ -223,3 +223,17 @@ def test_page_wrapper_keeps_its_own_texts(spark):
     got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(site, "page_id long, url string, html string")).collect()}
     assert all(got[i] == f"Story {i} goes on {i} and ends {i}" for i in range(12))
     assert all(got[i] == "yes " * i + "no" for i in range(20, 32))
+
+
+def test_main_text_in_wrappers_named_after_their_layout():
+    def text(body):
+        return " ".join(t for _, t in html_text.page_blocks(f"<body>{body}</body>"))
+
+    comments = "<div class='comments'>Replies<article>me too</article></div>"
+    story = "<article><p>Story</p><div class='share'>Tell all</div></article>"
+    assert text(f"<div class='content-sidebar-wrap'><main><header>Title</header>{story}{comments}</main><div class='sidebar'>links</div></div>") == "Title Story"
+    assert text(f"<div class='has-sidebar'><div id='nav-wrap'>{story}</div>{comments}</div>") == "Story"
+    assert text(f"<a>Skip</a><div class='has-sidebar'>{story}</div>{comments}") == "Skip Story"
+    assert text(f"{story}<div class='sidebar'><article>Teaser</article></div>{comments}") == "Story"
+    assert text(f"<div><p>Story</p></div>{comments}") == "Story"
+    assert text("<aside><article>Teaser</article></aside>") == ""

@@ -10,7 +10,9 @@ menu takes a text with it that few pages have.
 
 Elements that name their own purpose need no statistics: ``article`` and ``main``
 hold text; ``nav``, ``footer``, ``aside``, forms and elements whose class speaks of
-adverts, notices, menus or comments do not.  Hosts with few pages tell too little and
+adverts, notices, menus or comments do not.  As layout wrappers have such classes too
+(``has-sidebar``), an ``article`` or ``main`` in an element that only its class marks
+still holds text, unless the page has an article outside of it.  Hosts with few pages tell too little and
 keep their undecided branches.
 """
 
@@ -20,6 +22,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +36,8 @@ NOISE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|menu|nav\w*|breadcrumbs?|"
     r"header|footer|comments?|replies|share|social|related|widget)(?:$|[\s_-])"
 )
+#: Of these, words for places where an article is a comment or a link to another page.
+REPLY_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|related)(?:$|[\s_-])")
 MAIN_TAGS = {"article", "main"}
 CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "header", "details", "figure"}
 BLOCKS = CONTAINERS | MAIN_TAGS | NOISE_TAGS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "blockquote", "br", "hr", "body", "html", "figcaption", "address", "summary", "caption", "tbody", "thead", "center"}
@@ -51,20 +56,28 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, str]] = []
-        self.blocks: list[tuple[str, str]] = []
+        self.open: list[tuple[str, bool, bool, str, bool, tuple[int, int]]] = []
+        self.found: list[tuple[tuple[int, int] | None, str, str]] = []
         self.held: list[str] = []
         self.layouts: dict[str, list[str]] = {}
 
-    def _state(self) -> tuple[bool, bool, str]:
-        return self.open[-1][1:] if self.open else (False, False, "")
+    def _state(self) -> tuple[bool, bool, str, bool, tuple[int, int]]:
+        """Noise, main text, path, noise by an element's name, and how many elements around are noise by class: for replies, others."""
+        return self.open[-1][1:] if self.open else (False, False, "", False, (0, 0))
+
+    @property
+    def blocks(self) -> list[tuple[str, str]]:
+        """Path and text of each block; of the articles only those in the fewest elements marked as noise."""
+        # Text outside of articles makes it unlikely that the page's only articles are its comments.
+        least = min(((0, inf) if depth is None else depth for depth, _, _ in self.found), default=None)
+        return [(path, text) for depth, path, text in self.found if depth is None or depth <= least]
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.held).split())
         self.held = []
-        noise, _, path = self._state()
+        noise, main, path, _, depth = self._state()
         if text and not noise:
-            self.blocks.append((path, text))
+            self.found.append((depth if main else None, path, text))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -78,17 +91,24 @@ class _Page(HTMLParser):
                     break
                 if self.open[k][0] in CONTAINERS | MAIN_TAGS | NOISE_TAGS:
                     break
-        noise, main, path = self._state()
+        noise, main, path, named_tag, depth = self._state()
         if path and not noise and tag in BLOCKS:
             self.layouts.setdefault(path, []).append(tag)
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        noise = noise or tag in NOISE_TAGS or tag == "header" and not main or tag in BLOCKS and tag not in MAIN_TAGS | {"body", "html"} and bool(NOISE_WORDS.search(named))
+        named_tag = named_tag or tag in NOISE_TAGS or tag == "header" and not main
+        by_class = tag in BLOCKS and tag not in MAIN_TAGS | {"body", "html"} and bool(NOISE_WORDS.search(named))
+        if by_class:
+            replies = bool(REPLY_WORDS.search(named))
+            depth = depth[0] + replies, depth[1] + (not replies)
+        if tag == "main":
+            depth = 0, 0
+        noise = named_tag or by_class or noise and tag not in MAIN_TAGS
         main = main or tag in MAIN_TAGS
         if tag in CONTAINERS and not noise:
             path = f"{path}>{tag}.{'.'.join(sorted(named.split()))}"
         elif tag in MAIN_TAGS:
             path = ""
-        self.open.append((tag, noise, main, path))
+        self.open.append((tag, noise, main, path, named_tag, depth))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
