@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tunestar.llm import (
     chat,
+    collocations,
     decontamination,
     html_text,
     licenses,
     line_dedup,
     near_duplicates,
+    packing,
     personal_data,
     quality_classifier,
     quality_rules,
+    ranked_search,
     sentencepieces,
 )
 from tunestar.llm.tables import documents, read_table
@@ -117,3 +120,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_classifier.fit(docs, read_table(spark, data_dir, "labels"), ~held_out)
     scored = quality_classifier.scores(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def mined_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases that hold together in each language, for a vocabulary of terms and to spot boilerplate."""
+    return collocations.collocations(documents(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and checksum of every training sequence that the documents are cut into."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = packing.packed(documents(spark, data_dir), ranks)
+    return rows.select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset")
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item, to see what the corpus teaches about it."""
+    return ranked_search.best_documents(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
