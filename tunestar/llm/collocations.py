@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tunestar.llm.tables import stored
 
-SHARD = 1 << 24
+SHARD = 1 << 23
 _SLOT_BITS = 27
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: A-Z become a-z, a tab becomes a blank, and all that ends a piece becomes a line feed.
@@ -32,11 +32,10 @@ _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t" + _BREAKS, bytes(range(97,
 _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
 
 
-def numbered_words(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
+def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     """Words of all texts as numbers from 1, with a 0 after every piece, and the words themselves."""
-    plain = "\n".join([*texts, ""]).encode().translate(_PLAIN)
-    words = pc.list_flatten(pc.split_pattern(pa.array([plain.replace(b"\n", b" \n ")], pa.large_binary()), b" "))
-    coded = words.dictionary_encode()
+    plain = b"\n".join([*texts, b""]).translate(_PLAIN).replace(b"\n", b" \n ")
+    coded = pc.list_flatten(pc.split_pattern(pa.array([plain], pa.large_binary()), b" ")).dictionary_encode()
     numbers = np.arange(1, len(coded.dictionary) + 1, dtype=np.int32)
     number = numbers[coded.indices.to_numpy()]
     names = coded.dictionary
@@ -69,15 +68,15 @@ class WordIndex:
     def __init__(self, words: np.ndarray, depth: int) -> None:
         # A last 0 keeps the word before the first place from being one of the text.
         self.text = np.concatenate([words, np.zeros(depth, words.dtype)])
-        self.places = np.arange(len(words) + 1)
+        self.places = np.arange(len(words) + 1, dtype=np.int32)
         for k in reversed(range(depth)):
             self.places = self.places[np.argsort(self.text[np.minimum(self.places + k, len(words))], kind="stable")]
         self.before = self.text[self.places - 1]
         # Sorted by the word before, the places are those one word earlier, in the order of this index.
-        self.earlier = np.argsort(self.before, kind="stable")
+        self.earlier = np.argsort(self.before, kind="stable").astype(np.int32)
 
     def _split(self, phrases: Phrases, order: np.ndarray | slice, word: np.ndarray) -> Phrases:
-        owner = np.full(len(self.places), -1)
+        owner = np.full(len(self.places), -1, np.int32)
         sizes = phrases.counts
         inside = np.arange(sizes.sum()) + np.repeat(phrases.first - (np.cumsum(sizes) - sizes), sizes)
         owner[inside] = np.repeat(np.arange(len(sizes)), sizes)
@@ -105,13 +104,13 @@ class WordIndex:
         return pc.binary_join_element_wise(*parts, pa.scalar(b" ", names.type))
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """Texts by language, as many as a shard holds (a longer text stands alone)."""
-    held: dict[str, list[str]] = {}
+    held: dict[str, list[bytes]] = {}
     size = 0
     for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = text.as_py() or ""
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            text = text.as_py() or b""
             if size and size + len(text) > SHARD:
                 yield from held.items()
                 held, size = {}, 0
