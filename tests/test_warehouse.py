@@ -63,10 +63,9 @@ def test_tables_are_queried_by_name_until_dropped(spark, small):
     pipeline.populate_star(wh, events, catalog)
     published.publish(wh, "t_named")
     assert spark.table("t_named.songplays").count() == 2 * sum(by_level.values())
-    pipeline.reset_warehouse(wh)
-    published.publish(wh, "t_named")
+    published.reset_tables(wh, "t_named")
     assert set(published.row_counts(spark, "t_named").values()) == {0}
-    published.drop_tables(spark, "t_named")
+    published.drop_tables(wh, "t_named")
     assert set(published.row_counts(spark, "t_named").values()) == {None}
 
 

@@ -19,17 +19,25 @@ from tunestar.plans import (
     activity,
     approximate,
     blocks,
+    daily_usage,
     dimensions,
+    erasure,
+    features,
     graphs,
+    late_catalog,
     layouts,
     models,
     pipeline,
     published,
     quality,
+    reconcile,
     reports,
+    sessions,
     similarity,
+    songs,
 )
-from tunestar.schemas import STAR_TABLES
+from tunestar.plans.warehouse import Warehouse, enforce_required
+from tunestar.schemas import LOAD_TABLES, STAR_TABLES, USERS_CURRENT, WAREHOUSE_TABLES
 from tunestar.session import scratch_path
 from tunestar.sources import loaders, tables
 
@@ -192,6 +200,18 @@ def skip_rate_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.skip_rate_by_song(tables.play_log(spark, data_dir))
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.peak_concurrent_sessions(tables.play_log(spark, data_dir))
+
+
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.song_feedback(tables.play_log(spark, data_dir))
+
+
+def weekly_listener_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.weekly_listener_features(tables.play_log(spark, data_dir))
+
+
 # -- data quality ------------------------------------------------------------
 
 def dedupe_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,6 +277,14 @@ def unmatched_play_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_play_reasons(events, catalog)
 
 
+def canonical_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return songs.canonical_songs(tables.song_catalog(spark, data_dir))
+
+
+def recover_unmatched_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return songs.recover_unmatched_songs(*_star_inputs(spark, data_dir))
+
+
 # -- loading and the warehouse -------------------------------------------------
 
 def load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,6 +334,69 @@ def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.unionByName(star_counts)
 
 
+def _fill_staging(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
+    """Take the staged inputs over into the warehouse's own staging tables."""
+    wh.append("staging_events", events.withColumn("line_no", F.lit(None).cast("int")))
+    wh.append("staging_songs", catalog.withColumnRenamed("src_file", "path"))
+
+
+# -- keeping a loaded warehouse current ------------------------------------------
+
+#: Folders of catalog files that arrive after the others, by the letter after song_data/.
+LATE_FOLDERS = "^song_data/[A-F]"
+
+
+def rematch_late_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact from a first delivery of the catalog, then correct it with a second; rows per day before and after."""
+    events, catalog = _star_inputs(spark, data_dir)
+    late = F.coalesce(F.col("src_file").rlike(LATE_FOLDERS), F.lit(False))
+    known, arrived = catalog.where(~late), catalog.where(late)
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.append("songplays", star.fact_rows(events, known), "songplay_id")
+    before = late_catalog.rows_by_day(wh.table("songplays"), "before")
+    late_catalog.rematch_plays(wh, events, known, arrived)
+    return before.join(late_catalog.rows_by_day(wh.table("songplays"), "after"), "day")
+
+
+def refresh_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily usage of the staged log, then add a newer batch of raw lines to it, twice; the second time changes nothing."""
+    usage = daily_usage.open_usage(spark, scratch_path(spark, "usage"))
+    daily_usage.add_events(usage, tables.play_log(spark, data_dir), "staged log")
+    lines = loaders.good_events(loaders.parse_event_lines(tables.log_lines(spark, data_dir)))
+    daily_usage.add_events(usage, lines, "raw lines")
+    return daily_usage.add_events(usage, lines, "raw lines").drop("changed_by")
+
+
+def erase_listeners(spark: SparkSession, data_dir: str, listeners: DataFrame | None = None) -> DataFrame:
+    """Fill a warehouse, then erase ``listeners`` (``user_id``) from it; by default those who cancelled."""
+    events, catalog = _star_inputs(spark, data_dir)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"), {**WAREHOUSE_TABLES, **LOAD_TABLES, "user_snapshot": USERS_CURRENT})
+    _fill_staging(wh, events, catalog)
+    wh.append("user_snapshot", tables.user_snapshot(spark, data_dir))
+    pipeline.populate_star(wh, events, catalog)
+    counts, _ = erasure.erase_listeners(wh, erasure.cancelled_listeners(events) if listeners is None else listeners)
+    return counts
+
+
+def reconcile_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.reconcile_event_files(tables.log_lines(spark, data_dir))
+
+
+def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the named tables, drop them, create them anew and load other files; rows by name after each step."""
+    database, wh, _, before = _loaded_tables(spark, data_dir)
+    published.drop_tables(wh, database)
+    published.create_tables(wh, database)
+    created = published.row_counts(spark, database)
+    pipeline.load_event_lines(wh, tables.log_lines(spark, data_dir))
+    pipeline.load_catalog_files(wh, tables.catalog_files(spark, data_dir))
+    pipeline.populate_star(wh, wh.table("staging_events"), wh.table("staging_songs"))
+    published.publish(wh, database)
+    after = published.row_counts(spark, database)
+    rows = [(name, before[name], created[name], after[name]) for name in WAREHOUSE_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_created bigint, rows_after bigint")
+
+
 # -- layouts -------------------------------------------------------------------
 
 def write_plays_sorted_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,50 +519,48 @@ def load_json_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaders.good_songs(loaders.parse_catalog_files(tables.catalog_files(spark, data_dir)))
 
 
-def _loaded_tables(spark: SparkSession, data_dir: str) -> tuple[str, dict, dict]:
+def _loaded_tables(spark: SparkSession, data_dir: str) -> tuple[str, Warehouse, dict, dict]:
     """Create the seven named tables, then load them from the staged inputs.
 
-    Returns the database and the row counts after creation and after the load.
+    Returns the database, the warehouse and the row counts after creation and after the load.
     """
     events, catalog = _star_inputs(spark, data_dir)
     wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
     database = f"tunestar_{uuid.uuid4().hex[:12]}"
     published.create_tables(wh, database)
     created = published.row_counts(spark, database)
-    wh.append("staging_events", events.withColumn("line_no", F.lit(None).cast("int")))
-    wh.append("staging_songs", catalog.withColumnRenamed("src_file", "path"))
+    _fill_staging(wh, events, catalog)
     pipeline.populate_star(wh, wh.table("staging_events"), wh.table("staging_songs"))
     published.publish(wh, database)
-    return database, created, published.row_counts(spark, database)
+    return database, wh, created, published.row_counts(spark, database)
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the seven tables in Spark's catalog and load them: rows of each when created and when loaded."""
-    _, created, loaded = _loaded_tables(spark, data_dir)
+    _, _, created, loaded = _loaded_tables(spark, data_dir)
     rows = [(name, created[name], loaded[name]) for name in loaded]
     return spark.createDataFrame(rows, "table_name string, created_rows bigint, loaded_rows bigint")
 
 
 def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seven tables, then drop them: rows that each had, and whether it still exists."""
-    database, _, loaded = _loaded_tables(spark, data_dir)
-    published.drop_tables(spark, database)
+    database, wh, _, loaded = _loaded_tables(spark, data_dir)
+    published.drop_tables(wh, database)
     rows = [(name, n, spark.catalog.tableExists(f"{database}.{name}")) for name, n in loaded.items()]
     return spark.createDataFrame(rows, "table_name string, dropped_rows bigint, exists boolean")
 
 
 def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the named tables once, run the standard reports on them and keep each report as a table."""
-    database, _, _ = _loaded_tables(spark, data_dir)
+    database, *_ = _loaded_tables(spark, data_dir)
     return published.refresh_reports(spark, database)
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a fresh warehouse's star tables, then reset it: seven empty tables."""
-    events, catalog = _star_inputs(spark, data_dir)
-    wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
-    pipeline.populate_star(wh, events, catalog)
-    return pipeline.reset_warehouse(wh)
+    """Load the seven named tables, then reset them: rows of each by name, all 0."""
+    database, wh, _, _ = _loaded_tables(spark, data_dir)
+    published.reset_tables(wh, database)
+    return spark.createDataFrame(list(published.row_counts(spark, database).items()), "table_name string, row_count bigint")
 
 
 def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -491,8 +580,6 @@ def assign_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows passed through the required-column guard (a NULL would fail the job)."""
-    from tunestar.plans.warehouse import enforce_required
-
     return enforce_required(_fact(spark, data_dir), "songplays")
 
 

@@ -85,16 +85,20 @@ def forward_fill(
     time_col: str,
     out: str,
     chunk_ms: int = HOUR_MS,
+    own: bool = True,
 ) -> DataFrame:
     """Add ``out``: the latest non-NULL ``value`` at or before each row of the same key.
 
-    Rows that tie in ``order`` see each other's values.
+    Rows that tie in ``order`` see each other's values.  Without ``own``, only rows
+    before count; no two rows of a key may then tie.
     """
     d = _with_chunk(df, time_col, chunk_ms)
     ordered = _order_cols(order)
-    running = Window.partitionBy(*keys, _CHUNK).orderBy(*ordered).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    running = Window.partitionBy(*keys, _CHUNK).orderBy(*ordered)
+    if own:
+        running = running.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        running = running.rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_local", F.last(value, ignorenulls=True).over(running))
     # One summary row per (key, chunk): the chunk's last non-NULL value, or NULL.
     has = F.col(value).isNotNull()

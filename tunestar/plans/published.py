@@ -2,7 +2,8 @@
 
 Each table is partitioned by ``batch``, the folder that one insert wrote.  A batch is
 a partition of its table once its insert is committed, and none after a reset.  The
-tables are external: dropping one removes its name, not its files.
+tables are external: dropping one removes its name and empties it in the warehouse, so
+that a table created anew starts without rows.
 """
 
 from __future__ import annotations
@@ -30,9 +31,17 @@ def create_tables(wh: Warehouse, database: str) -> None:
         )
 
 
-def drop_tables(spark: SparkSession, database: str) -> None:
+def drop_tables(wh: Warehouse, database: str) -> None:
+    """Drop the seven tables, if they exist, with all their rows."""
     for name in WAREHOUSE_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        wh.spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    wh.reset()
+
+
+def reset_tables(wh: Warehouse, database: str) -> None:
+    """Empty the seven tables, also for those who query them by name."""
+    wh.reset()
+    publish(wh, database)
 
 
 def publish(wh: Warehouse, database: str) -> None:

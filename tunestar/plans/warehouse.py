@@ -10,7 +10,9 @@ table only when the step's commit record is written afterwards, as a single
 one-task Spark write.  A write that fails or a job that stops midway
 therefore leaves no visible rows, a restarted run can skip the steps already
 committed, and a reset is just a commit record that hides earlier batches.
-Nothing is ever deleted.  Row counts and the largest fact id are kept in the
+Changing rows means writing the batches that hold them anew and replacing them in
+one commit record; all other batches stay as they are.  Nothing is deleted but
+replaced batches, on request, by the object that wrote them.  Row counts and the largest fact id are kept in the
 commit records, so counting a table reads no data.
 
 Works on any file system Spark writes to; assumes one writer at a time.
@@ -83,6 +85,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.schemas = dict(WAREHOUSE_TABLES if schemas is None else schemas)
         self._cache: list[dict] | None = None
+        self._written: set[str] = set()
 
     # -- commit log ---------------------------------------------------------
     def _commits(self) -> list[dict]:
@@ -119,6 +122,8 @@ class Warehouse:
                 live = []
             elif c["kind"] == "batch":
                 live.append(c)
+            elif c["kind"] == "replaced":
+                live = [b for b in live if b["batch"] != c["batch"]]
         return live
 
     def batches(self, name: str) -> list[str]:
@@ -141,6 +146,18 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def table_with_batches(self, name: str) -> DataFrame:
+        """The committed rows of a table with the ``batch`` that holds each."""
+        schema = StructType([*self.schemas[name].fields, StructField("batch", StringType())])
+        paths = [f"{self.root}/{name}/batch={batch}" for batch in self.batches(name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)
+
+    def batch_rows(self, batch: Batch) -> DataFrame:
+        """The rows of one written batch, committed or not."""
+        return self.spark.read.schema(self.schemas[batch.table_name]).parquet(f"{self.root}/{batch.table_name}/batch={batch.batch}")
+
     def row_count(self, name: str) -> int:
         return sum(b["rows"] or 0 for b in self._live_batches(name))
 
@@ -184,6 +201,7 @@ class Warehouse:
         batch = uuid.uuid4().hex
         path = f"{self.root}/{name}/batch={batch}"
         rows.write.parquet(path)
+        self._written.add(path)
         written = self.spark.read.parquet(path)
         aggs = [F.count(F.lit(1)).alias("n")]
         if id_column:
@@ -191,9 +209,33 @@ class Warehouse:
         stats = written.agg(*aggs).first()
         return Batch(name, batch, int(stats["n"]), int(stats["m"]) if id_column and stats["m"] is not None else None)
 
-    def commit(self, batches: Iterable[Batch], run: str | None = None, step: str | None = None) -> None:
-        """Make batches visible, and record the step as done, in one atomic record."""
-        entries = [
+    def write_changed(self, name: str, rows: DataFrame) -> list[Batch]:
+        """Write what is left of some batches, each to a new, not yet visible one, in one job.
+
+        ``rows`` are rows of :meth:`table_with_batches`, changed or fewer.  They keep their ids.
+        """
+        suffix = uuid.uuid4().hex
+        order = ["batch", *([SORT_COLUMNS[name]] if name in SORT_COLUMNS else [])]
+        rows = enforce_required(rows.withColumn("batch", F.concat_ws("-", F.substring("batch", 1, 32), F.lit(suffix))), name)
+        target = f"{self.root}/{name}"
+        rows.sortWithinPartitions(*order).write.partitionBy("batch").mode("append").parquet(target)
+        try:
+            new = self.spark.read.schema("batch string").option("basePath", target).parquet(f"{target}/batch=*-{suffix}")
+            counts = new.groupBy("batch").count().collect()
+        except AnalysisException as e:
+            # A batch without a row left has no folder.
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            counts = []
+        self._written.update(f"{target}/batch={batch}" for batch, _ in counts)
+        return [Batch(name, batch, n, self.max_id(name)) for batch, n in counts]
+
+    def commit(
+        self, batches: Iterable[Batch], run: str | None = None, step: str | None = None, replaced: Iterable[tuple[str, str]] = ()
+    ) -> None:
+        """Make batches visible, hide ``replaced`` ones (table and batch) and record the step as done, in one atomic record."""
+        entries = [{"kind": "replaced", "table_name": name, "batch": batch} for name, batch in replaced]
+        entries += [
             {"kind": "batch", "run": run, "step": step, "table_name": b.table_name, "batch": b.batch,
              "rows": b.rows, "max_id": b.max_id}
             for b in batches
@@ -218,6 +260,22 @@ class Warehouse:
         _log.info("%s: %d rows inserted, %d in total", name, batch.rows, self.row_count(name))
         return batch
 
+    def remove_files(self, replaced: Iterable[tuple[str, str]]) -> list[str]:
+        """Delete the files of replaced batches (table and batch) that this object wrote.
+
+        Returns the folders left: those of earlier runs are for the owner of the storage to remove.
+        """
+        left = []
+        for name, batch in replaced:
+            path = f"{self.root}/{name}/batch={batch}"
+            if path in self._written and batch not in self.batches(name):
+                folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+                self._written.discard(path)
+            else:
+                left.append(path)
+        return left
+
     def reset(self, names: Iterable[str] | None = None) -> None:
         """Empty the tables (all by default) by hiding their earlier batches."""
         names = list(self.schemas) if names is None else list(names)

@@ -57,6 +57,11 @@ TIME = table_schema(
 LOADED_EVENTS = table_schema(*EVENT_FIELDS, ("src_file", S), ("line_no", I))
 LOADED_SONGS = table_schema(*CATALOG_FIELDS, ("path", S))
 
+# The listener dimension as one current row per listener, with the time of the play it came from.
+USERS_CURRENT = table_schema(
+    ("user_id", L), ("first_name", S), ("last_name", S), ("gender", S), ("level", S), ("updated_at", T),
+)
+
 WAREHOUSE_TABLES = {
     "staging_events": LOADED_EVENTS,
     "staging_songs": LOADED_SONGS,
@@ -78,7 +83,7 @@ PRIMARY_KEYS = {
 }
 
 # Columns whose order the tables are stored in.
-SORT_COLUMNS = {"songplays": "start_time", "time": "start_time"}
+SORT_COLUMNS = {"songplays": "start_time", "time": "start_time", "day_listeners": "day"}
 
 # Columns that may never hold NULL in a star table.
 REQUIRED_COLUMNS = {
@@ -94,6 +99,9 @@ EVENT_QUARANTINE = table_schema(("src_file", S), ("line_no", I), ("line", S), ("
 SONG_QUARANTINE = table_schema(("path", S), ("body", S), ("reason", S))
 LOADED_FILES = table_schema(("src_file", S))
 
+# Columns that name a listener.
+LISTENER_COLUMNS = {"staging_events": "userId", "user_snapshot": "user_id", "songplays": "user_id", "users": "user_id"}
+
 LOAD_TABLES = {
     "event_quarantine": EVENT_QUARANTINE,
     "song_quarantine": SONG_QUARANTINE,

@@ -29,8 +29,17 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole by one task and split on newlines, so line numbers
     are exact; log files are hourly or daily, so a file fits one task.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    return raw.select(
+    return _numbered_lines(spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True))
+
+
+def stream_log_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The lines of :func:`read_log_lines` as a stream of files, in order of arrival."""
+    files = spark.readStream.option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
+    return _numbered_lines(files.text(folder, wholetext=True))
+
+
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    return files.select(
         F.col("_metadata.file_path").alias("src_file"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "line"),
     ).select("src_file", F.col("line_no").cast("int"), "line")
