@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -31,10 +30,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tunestar-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
