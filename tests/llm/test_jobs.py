@@ -5,6 +5,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from tests.llm.data import words
 from tunestar.llm import jobs
 
 
@@ -32,3 +33,12 @@ def test_later_copy_leaves_no_short_lines_behind(spark, data_root):
     text = "A line of more than five words.\nHaanth.\n\nAnother line of more than five words."
     docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
     assert [tuple(r) for r in corpus_pipeline.drop_repeated_lines(spark, docs, data_root).collect()] == [(1, text)]
+
+
+def test_near_copy_leaves_no_fragment_behind(spark, data_root):
+    lines = [" ".join(words(12, k)) for k in range(15)]
+    edited = [*lines[:7], " ".join(words(12, 99)), *lines[8:]]
+    other = [*lines[:7], *(" ".join(words(12, 200 + k)) for k in range(8))]
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate((lines, edited, other))], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, data_root).collect()}
+    assert left == {0: "\n".join(lines), 2: "\n".join(other[7:])}

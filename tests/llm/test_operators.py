@@ -180,6 +180,26 @@ def test_personal_data(spark, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_account_numbers_whatever_follows(spark):
+    # Made-up texts around the specimen numbers that banks print.
+    numbers = ["GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034", "GB82WEST12345698765432"]
+    after = ["", " BIC ABCDEFGH", " 100 EUR", " AND MORE", ".", " and more", " GB82 WEST 1234 5698 7654 32"]
+    texts = [f"To {n}{a}" for n in numbers for a in after] + ["GB83 WEST 1234 5698 7654 32", "xGB82 WEST 1234 5698 7654 32"]
+    rows = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.stop] for s in r.spans if s.kind == "iban"] for r in rows}
+    assert [found[i] for i in range(len(texts))] == [[n] + ([a.strip()] if a.startswith(" GB82") else []) for n in numbers for a in after] + [[], []]
+
+
+def test_quality_rules_leave_other_columns_alone(spark):
+    names = ["n_words", "kept", "failed", "host_failed", "failure_share", "host", "removed_lines", "n", "_size"]
+    text = " ".join(words(40, 1))
+    docs = spark.createDataFrame([(1, text, "h", *range(9)), (2, "few words", "h", *range(9))], ["doc_id", "text", "source", *names])
+    assert [tuple(r) for r in quality_rules.good_documents(docs, max_share=0.9).collect()] == [(1, text, "h", *range(9))]
+    judged = quality_rules.quality_verdicts(docs, max_share=0.9)
+    assert {r.doc_id: (r.n_words, r.kept, r.failed, r.host_failed) for r in judged.collect()} == {1: (40, True, 2, 3), 2: (2, False, 2, 3)}
+    assert sorted(map(tuple, line_dedup.without_copied_documents(docs).collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_licenses(spark, empty):
     rows = [(1, "x UNDER the-MIT license\nAll rights reserved."), (2, None), (3, "rights of all"), (4, "This work is licensed under the GNU General Public License, version 3.")]
     got = {r.doc_id: r for r in licenses.license_labels(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

@@ -1,11 +1,12 @@
 """License notices in texts, by an exact containment join with notice templates.
 
-A template matches a block that holds nine tenths of its distinct words.  Blocks are
-lines and, as notices are often wrapped, the words around each rare word of a
-template, as far as the template is long, whatever lines they stand on.
-The words of all templates are ordered by how often the corpus uses them.  A block
-that reaches the threshold must hold one of a template's rarest words, as many as
-the threshold lets it miss and one more, so other blocks are passed over.
+A template matches where a stretch of text about twice as long holds nine tenths of its distinct
+words.  The words of all templates are ordered by how often the corpus uses them.  A stretch that
+reaches the threshold must hold one of a template's rarest words, as many as the threshold lets it
+miss and one more.  So only the words around these are compared, whatever lines they stand on.
+
+Licenses of one family share most of their notice.  What tells them apart, such as NonCommercial or the
+version, is read from the words at the place where the notice names the license.
 """
 
 from __future__ import annotations
@@ -26,14 +27,22 @@ TEMPLATES = (
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("gpl", "under the GNU General Public License"),
+    ("gpl", "under the terms of the GNU General Public License"),
+    ("cc-by", "Licensed under CC BY"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("all-rights-reserved", "All rights reserved"),
 )
+#: Conditions that follow the name of a Creative Commons license, in full and in short.
+CONDITIONS = {"noncommercial": "nc", "sharealike": "sa", "noderivatives": "nd", "noderivs": "nd", "nc": "nc", "sa": "sa", "nd": "nd"}
+#: Words after "GNU" that make it another license.
+GNU_KINDS = {"lesser": "lgpl", "library": "lgpl", "affero": "agpl"}
+#: A version of the GNU licenses stands within so many words after their name.
+VERSION_WITHIN = 16
+#: Words of the templates behind which they name the license.
+ANCHORS = ("attribution", "cc", "gnu")
 CONTAINED = 0.9
 
 _LETTER = r"[A-Za-z0-9\x{80}-\x{10FFFF}]"
@@ -64,22 +73,44 @@ def word_counts(text: DataFrame, words: list[str]) -> dict[str, int]:
     return {r[0]: r[1] for r in rows}
 
 
+def _named(family: str, anchor: str, words: Column, start: Column) -> Column:
+    """The license of ``family`` that a notice after ``start`` (from 0) names behind the word ``anchor``; null if it names none."""
+    if family not in ("cc-by", "gpl"):
+        return F.lit(family)
+    table = CONDITIONS if family == "cc-by" else GNU_KINDS
+    known = F.create_map(*[F.lit(x) for pair in table.items() for x in pair])
+
+    def named(after: Column) -> Column:
+        first, second = (F.try_element_at(known, F.coalesce(F.get(after, F.lit(k)), F.lit(""))) for k in (0, 1))
+        if family == "cc-by":
+            return F.concat_ws("-", F.lit(family), first, F.when(first.isNotNull(), second))
+        version = F.get(F.filter(after, lambda w: w.rlike(r"\Av?[1-3]\z")), F.lit(0))
+        return F.concat_ws("-", F.coalesce(first, F.lit(family)), F.ltrim(version, F.lit("v")))
+
+    at = F.array_position(F.slice(words, start + 1, F.size(words)), anchor)
+    # "CC BY" has the anchor before its last word.
+    skipped = 1 if anchor == "cc" else 0
+    return F.when(at > 0, let(F.slice(words, (start + at + skipped).cast("int") + 1, VERSION_WITHIN), named))
+
+
 def license_labels(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licenses that each whole text names.
 
     Returns ``id_col``, ``n_words``, ``places`` (word position and label of each phrase),
-    ``notices`` (labels of templates found) and ``score`` (largest share of a template's
-    words found in one block; 1 with a phrase), one row per input row.  The case of A-Z
-    doesn't count.  Null and empty texts have no words and no labels.
+    ``notices`` (labels of the notices found, sorted) and ``score`` (largest share of a template's
+    words found together; 1 with a phrase), one row per input row, repeated rows included.  The case of A-Z
+    doesn't count.  Null and empty texts have no words and no labels; long texts are searched whole; an
+    empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     templates = [(label, _template_words(notice)) for label, notice in TEMPLATES]
     counts = word_counts(docs.select(text.alias("text")), sorted({w for _, ws in templates for w in ws}))
     needed = [math.ceil(CONTAINED * len(ws)) for _, ws in templates]
     ordered = [(label, sorted(ws, key=lambda w: (counts.get(w, 0), w))) for label, ws in templates]
-    prefixes = sorted({w for (_, ws), need in zip(ordered, needed) for w in ws[: len(ws) - need + 1]})
     reach = [len(_all_words(notice)) for _, notice in TEMPLATES]
-    rare = rf"(?i)(?<!{_LETTER})(?:{'|'.join(prefixes)})(?!{_LETTER})"
+    prefixes = [ws[: len(ws) - need + 1] for (_, ws), need in zip(ordered, needed)]
+    every_prefix = sorted({w for prefix in prefixes for w in prefix})
+    rare = rf"(?i)(?<!{_LETTER})(?:{'|'.join(every_prefix)})(?!{_LETTER})"
     phrase = "(?i)" + "|".join(rf"(?<!{_LETTER}){_BREAK.join(p.split())}(?!{_LETTER})" for p in PHRASES)
 
     def phrase_places(words: Column, phrase: str, label: str) -> Column:
@@ -96,46 +127,40 @@ def license_labels(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def places(words: Column) -> Column:
         return F.concat(*[phrase_places(words, p, label) for p, label in PHRASES.items()])
 
-    def notices(blocks: Column, text_words: Column, marks: Column) -> Column:
-        shares = []
-        for (label, words), need, far in zip(ordered, needed, reach):
-            tokens = F.array(*map(F.lit, words))
-            in_block = F.array_max(F.transform(blocks, lambda b: F.when(F.size(b) >= need, F.size(F.array_intersect(b, tokens)))))
+    def notices(words: Column, marks: Column) -> Column:
+        """For each template and each of its rare words in the text, the share of its words around and the license named there."""
+        found = []
+        for (label, own), need, far, prefix in zip(ordered, needed, reach, prefixes):
+            tokens = F.array(*map(F.lit, own))
+            anchor = next((w for w in ANCHORS if w in own), "")
 
-            def around(i: Column) -> Column:
-                first = F.greatest(i - far + 1, F.lit(0))
-                return F.size(F.array_intersect(F.slice(text_words, first + 1, i + far - first), tokens))
+            def around(mark: Column) -> Column:
+                first = F.greatest(mark["at"] - far + 1, F.lit(0))
+                common = F.size(F.array_intersect(F.slice(words, first + 1, mark["at"] + far - first), tokens))
+                return F.struct((common / len(own)).alias("share"), F.when(common >= need, _named(label, anchor, words, first)).alias("label"))
 
-            common = F.greatest(in_block, F.array_max(F.transform(marks, around)))
-            shares.append(F.struct(F.lit(label).alias("label"), (F.coalesce(common, F.lit(0)) / len(words)).alias("share"), (F.coalesce(common, F.lit(0)) >= need).alias("found")))
-        return F.array(*shares)
-
-    t = F.col("_text")
-    blocks = F.transform(F.filter(F.split(t, "\n"), lambda line: line.rlike(rare)), _lower_words)
-    rare_words = F.array(*map(F.lit, prefixes))
+            found.append(F.transform(F.filter(marks, lambda mark: mark["word"].isin(prefix)), around))
+        return F.concat(*found)
 
     def marked(words: Column) -> Column:
-        """Places of the rare words."""
-        return F.array_compact(F.transform(words, lambda w, i: F.when(F.array_contains(rare_words, w), i)))
-
-    def wrapped(blocks: Column) -> Column:
-        # A text of one line is one block already.
-        words = F.when(t.contains("\n"), _lower_words(t)).otherwise(F.array().cast("array<string>"))
-        return let(words, lambda ws: let(marked(ws), lambda marks: notices(blocks, ws, marks)))
+        """The rare words and their places."""
+        rare_words = F.array(*map(F.lit, every_prefix))
+        return F.array_compact(F.transform(words, lambda w, i: F.when(F.array_contains(rare_words, w), F.struct(i.alias("at"), w.alias("word")))))
 
+    t = F.col("_text")
     no_places = F.array().cast("array<struct<word:long,label:string>>")
-    none = F.array().cast("array<struct<label:string,share:double,found:boolean>>")
+    none = F.array().cast("array<struct<share:double,label:string>>")
     rows = docs.select(F.col(id_col), text.alias("_text")).select(
         F.col(id_col),
         F.size(_words(t)).cast("long").alias("n_words"),
         F.when(t.rlike(phrase), let(_lower_words(t), places)).otherwise(no_places).alias("places"),
-        F.when(t.rlike(rare), let(blocks, wrapped)).otherwise(none).alias("shares"),
+        F.when(t.rlike(rare), let(_lower_words(t), lambda ws: let(marked(ws), lambda marks: notices(ws, marks)))).otherwise(none).alias("found"),
     )
-    share = F.coalesce(F.array_max(F.transform("shares", lambda s: s["share"])), F.lit(0.0))
+    share = F.coalesce(F.array_max(F.transform("found", lambda s: s["share"])), F.lit(0.0))
     return rows.select(
         F.col(id_col),
         "n_words",
         "places",
-        F.array_distinct(F.transform(F.filter("shares", lambda s: s["found"]), lambda s: s["label"])).alias("notices"),
+        F.array_sort(F.array_distinct(F.array_compact(F.transform("found", lambda s: s["label"])))).alias("notices"),
         F.when(F.size("places") > 0, F.lit(1.0)).otherwise(share).alias("score"),
     )

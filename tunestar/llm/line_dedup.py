@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.quality_rules import SPACE, let
+from tunestar.llm.quality_rules import SPACE, let, without
 from tunestar.llm.tables import stored
 
 #: Token counts are kept for this many groups of hashes, a bound on what the driver reads.
@@ -111,9 +111,24 @@ def removed_by_document(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of the text; all columns and rows stay."""
-    removed = removed_by_document(docs, id_col, text_col).select(F.col("doc_id").alias("_lined"), "removed_lines")
-    joined = docs.join(removed, docs[id_col].cast("long") == removed["_lined"], "left")
-    gone = F.col("removed_lines")
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
-    text = F.when(gone.isNull(), F.col(text_col)).otherwise(left)
+    removed = removed_by_document(docs, id_col, text_col)
+    joined = docs.join(removed, docs[id_col].cast("long") == removed["doc_id"], "left")
+    gone, whole = removed["removed_lines"], docs[text_col]
+    left = F.array_join(F.filter(F.split(whole, "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
+    text = F.when(gone.isNull(), whole).otherwise(left)
     return joined.select(*[(text if c == text_col else docs[f"`{c}`"]).alias(c) for c in docs.columns])
+
+
+def without_copied_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_left: int = 25) -> DataFrame:
+    """``docs`` without repeated lines, and without the documents that consist of them.
+
+    Of a later copy, or near copy, of a document only the edited lines would stay.  So a document goes if less
+    than ``least_left`` percent of its characters other than white space is left; one without any goes too.
+    """
+    size = "_size"
+    while size in docs.columns:
+        size = f"_{size}"
+    sized = docs.withColumn(size, F.length(without(F.coalesce(text_col, F.lit("")), SPACE)))
+    left = F.length(without(F.coalesce(text_col, F.lit("")), SPACE))
+    kept = without_repeated_lines(sized, id_col, text_col).where((left > 0) & (100 * left >= least_left * F.col(size)))
+    return kept.drop(size)

@@ -18,7 +18,7 @@ KINDS = (
     ("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", r"\bip\b|address|host|server", 0.6),
     ("card", r"[0-9](?:[\x20-]?[0-9])++", None, "card|visa|credit|payment|karte|tarjeta|carte", 0.7),
     ("phone", r"\+[0-9][\x20().0-9-]+(?<=[0-9])(?<!\+[0-9])", "+", "phone|call|tel|mobile|fax", 0.8),
-    ("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", None, "iban|account|bank|konto|cuenta|compte", 0.7),
+    ("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]){11})", None, "iban|account|bank|konto|cuenta|compte", 0.7),
 )
 #: Characters on each side of a span in which context words count.
 NEARBY = 60
@@ -46,6 +46,16 @@ def _mod97(match: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), step) == 1
 
 
+def _account(text: Column, at: Column) -> Column:
+    """The account number that starts at ``at``, in groups or not; null if no checksum holds.
+
+    What follows can look like more groups, so the number ends with the first group that makes it valid.
+    """
+    groups = F.split(F.regexp_extract(F.substring(text, at + 1, 2 * 34), r"\A[A-Z0-9]+(?:\x20[A-Z0-9]+)*(?![A-Za-z0-9])", 0), " ")
+    ends = F.filter(F.sequence(F.lit(1), F.size(groups)), lambda k: F.length(F.array_join(F.slice(groups, 1, k), "")).between(15, 34))
+    return F.get(F.filter(F.transform(ends, lambda k: F.array_join(F.slice(groups, 1, k), " ")), _mod97), F.lit(0))
+
+
 def _valid(kind: str, match: Column) -> Column:
     n = F.length(_digits(match))
     if kind == "ip":
@@ -56,7 +66,7 @@ def _valid(kind: str, match: Column) -> Column:
     if kind == "phone":
         return n.between(10, 15)
     if kind == "iban":
-        return _mod97(match)
+        return match.isNotNull()
     return F.lit(True)
 
 
@@ -69,18 +79,18 @@ def _spans(text: Column, kind: str, pattern: str, needed: str | None, context: s
         gaps = F.split(text, pattern, -1)
         start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int,match:string>>").alias("found"))
         pairs = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.struct(F.length(g).alias("gap"), m.alias("m")))
-        return F.aggregate(
-            pairs,
-            start,
-            lambda s, p: let(
-                s["at"] + p["gap"],
-                lambda at: F.struct(
-                    (at + F.length(p["m"])).alias("at"),
-                    F.when(_valid(kind, p["m"]), F.concat(s["found"], F.array(F.struct(at.alias("start"), (at + F.length(p["m"])).alias("stop"), p["m"].alias("match"))))).otherwise(s["found"]).alias("found"),
-                ),
-            ),
-            lambda s: s["found"],
-        )
+        def step(s: Column, p: Column) -> Column:
+            at = s["at"] + p["gap"]
+            match = _account(text, at) if kind == "iban" else p["m"]
+
+            def taken(m: Column) -> Column:
+                free = at >= F.coalesce(F.get(s["found"], F.size(s["found"]) - 1)["stop"], F.lit(0))
+                new = F.struct(at.alias("start"), (at + F.length(m)).alias("stop"), m.alias("match"))
+                return F.when(_valid(kind, m) & free, F.concat(s["found"], F.array(new))).otherwise(s["found"])
+
+            return F.struct((at + F.length(p["m"])).alias("at"), let(match, taken).alias("found"))
+
+        return F.aggregate(pairs, start, step, lambda s: s["found"])
 
     def scored(s: Column) -> Column:
         first = F.greatest(s["start"] - NEARBY, F.lit(0))
@@ -96,7 +106,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Confirmed spans of personal data in each whole text.
 
     Returns ``id_col`` and ``spans``, an array of (start, stop, kind, score) by start,
-    then kind in the order of ``KINDS``, one row per input row.  Null and empty texts have none.
+    then kind in the order of ``KINDS``, one row per input row, repeated rows included.  Null and empty
+    texts have none; long texts are searched whole; an empty table gives no rows; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rank = {kind: i for i, (kind, *_) in enumerate(KINDS)}

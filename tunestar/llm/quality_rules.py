@@ -111,16 +111,29 @@ def host_verdicts(documents: DataFrame, host_col: str = "source", max_share: flo
     return both.select("host", "n_docs", "n_failed", shrunken.alias("failure_share"), (shrunken > max_share).alias("host_failed"))
 
 
+def _judged(docs: DataFrame, text_col: str, host_col: str, max_share: float) -> DataFrame:
+    """``docs`` with columns named by their place, measures, ``failure_share`` and ``kept``."""
+    # Names of their own keep the columns apart from all results.
+    text, host = (f"_{docs.columns.index(c)}" for c in (text_col, host_col))
+    rows = measured(docs.toDF(*[f"_{i}" for i in range(len(docs.columns))]), text)
+    hosts = host_verdicts(rows, host, max_share).select("host", "failure_share", "host_failed")
+    joined = rows.join(hosts, rows[host].eqNullSafe(hosts["host"]), "left")
+    return joined.withColumn("kept", ~(F.col("failed") | F.col("host_failed")))
+
+
 def quality_verdicts(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_share: float = 0.5) -> DataFrame:
     """``docs`` with its measures, its host's ``failure_share`` and ``kept``.
 
     A document is kept if it passes every rule and its host does not fail.
     Documents without a host share the verdict of one host of their own kind.
     Columns of ``docs`` that bear the name of a result are replaced; repeated rows
-    are judged each; an empty table gives an empty result.
+    are judged each; long texts are measured whole; an empty table gives an empty result.
     """
-    taken = {"failure_share", "kept"} - {text_col, host_col}
-    rows = measured(docs.drop(*taken), text_col)
-    hosts = host_verdicts(rows, host_col, max_share).select("host", "failure_share", "host_failed")
-    joined = rows.join(hosts, rows[host_col].eqNullSafe(hosts["host"]), "left")
-    return joined.select(*[rows[f"`{c}`"] for c in rows.columns if c != "failed"], "failure_share", (~(F.col("failed") | F.col("host_failed"))).alias("kept"))
+    results = [*MEASURES[:-1], "failure_share", "kept"]
+    own = [F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns) if c not in results]
+    return _judged(docs, text_col, host_col, max_share).select(*own, *results)
+
+
+def good_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_share: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_verdicts` keeps, all columns as they are."""
+    return _judged(docs, text_col, host_col, max_share).where("kept").select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)])
