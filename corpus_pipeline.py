@@ -16,15 +16,15 @@ from tunestar.llm.tables import documents, read_table, stored
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or whose host does."""
-    return quality_rules.quality_verdicts(docs).where("kept").select(docs.columns)
+    return quality_rules.good_documents(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines out of the text that an earlier document or line has already.
 
-    Documents that have no words left go, or every later copy would stay as an empty text.
+    Documents of which little is left go, or fragments of every later copy would stay.
     """
-    left = line_dedup.without_repeated_lines(docs).where(F.btrim("text", F.lit(quality_rules.SPACE)) != "")
+    left = line_dedup.without_copied_documents(docs)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
