@@ -90,6 +90,27 @@ def test_large_group_of_near_copies(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: c for i, _, c in near_groups(rows)}
 
 
+def test_single_partners_within_a_large_group(spark, monkeypatch):
+    """Texts of one form, half alike, of which each has one near copy only; and copies that hold on to the original or to each other."""
+    monkeypatch.setattr(near_duplicates, "NODE_LIMIT", 20)
+    monkeypatch.setattr(near_duplicates, "CLUSTER_LIMIT", 20)
+    monkeypatch.setattr(near_duplicates, "PART", 15)
+    form, rows = words(90, 11), []
+    for i in range(150):
+        own = form + words(32, 1000 + i)
+        rows += [(2 * i, " ".join(own), None), (2 * i + 1, " ".join([*own[:-4], "an", "other", "end"]), None)]
+    r = random.Random(12)
+    for i in range(200):
+        text = words(100, 13)
+        for _ in range(r.randrange(1, 5) if i else 0):
+            text[r.randrange(100)] = f"y{r.randrange(40)}"
+        rows.append((1000 + i, " ".join(text), None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    expected = {i: c for i, _, c in near_groups(rows)}
+    assert got == expected and sum(expected[2 * i + 1] == 2 * i for i in range(150)) == 150
+
+
 def test_repeated_lines_equal_all_pairs(spark, empty):
     long = words(60, 4)
     edited = long[:59] + ["other"]

@@ -8,7 +8,14 @@ documents with the same token there go on together, and a pair at the wanted
 similarity is expected to share one child per step.  Nodes of at most
 ``NODE_LIMIT`` documents are compared exhaustively, larger ones branch further.
 ``TREES`` independent trees are searched, so a pair at the threshold is missed
-with a probability below one in a thousand.
+with a probability of one in a thousand where nodes branch six times before they are
+small enough, and of one in 25 at sixteen times.
+
+A large group of near copies would stay together however often it branches.  So the
+members of a large node are first held against its pivot, the document with the smallest id.
+Those as similar as the threshold leave the tree.  By the triangle inequality of
+the Jaccard distance, whatever is linked to one of them is not far from the pivot
+either: these documents, the ring, go on in the tree, and are also compared with those that left.
 
 Signatures only propose: documents that they connect are brought together once,
 with their full texts, and links are confirmed on the full sets.
@@ -33,7 +40,8 @@ TREES = 12
 NODE_LIMIT = 1000
 #: Documents proposed together are confirmed in one task's memory up to this many, else node by node.
 CLUSTER_LIMIT = 1000
-MAX_DEPTH = 16
+#: Documents of a pivot's group that are compared with as many others at once.
+PART = 500
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, SIGNATURE), dtype=np.uint64)
 _SEEDS[1] |= np.uint64(1)
@@ -108,6 +116,21 @@ def _branch(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
                 yield pa.RecordBatch.from_arrays([pa.array(_child(nodes[which], at, tokens[which, at]).view(np.int64)), pa.array(ids[which])], ["node", "doc_id"])
 
 
+def _near_pivot(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Of (pivot, doc_id, signature, pivot's signature) rows those near the pivot or in its ring.
+
+    A signature may overrate a document near the pivot by four standard errors, and underrate one in the ring.
+    """
+    lowest = 2 * threshold - 1 - 4 * (threshold * (1 - threshold) / SIGNATURE) ** 0.5
+    lowest = max(1 / SIGNATURE, lowest - 4 * (max(lowest, 0) * (1 - lowest) / SIGNATURE) ** 0.5)
+    for batch in batches:
+        if batch.num_rows:
+            own, pivot = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, SIGNATURE) for i in (2, 3))
+            alike = (own == pivot).mean(1)
+            chosen = pa.array(np.flatnonzero(alike >= lowest))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(chosen), batch.column(1).take(chosen), pa.array(alike >= threshold).take(chosen)], ["pivot", "doc_id", "near"])
+
+
 def _grouped(compare: Callable[[np.ndarray, list], list[tuple[int, int]]]) -> Callable:
     """Apply ``compare`` to runs of rows with the same first column; rows arrive sorted by it."""
 
@@ -192,6 +215,33 @@ def _links(rows: DataFrame, compare: Callable) -> DataFrame:
     return rows.repartition(rows.columns[0]).sortWithinPartitions(rows.columns[0]).mapInArrow(_grouped(compare), "a long, b long")
 
 
+def _pivot_links(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links within the pivots' groups (pivot, doc_id, near): to the pivot, or else to those near it."""
+    groups = stored(groups.groupBy("pivot", "doc_id").agg(F.max("near").alias("near")), "pivot-groups")
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            pairs = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            for own, pivot in pairs:
+                (_, a), (_, b) = _sets([own, pivot], width)
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                found.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.bool_())], ["pivot", "doc_id", "linked"])
+
+    both = groups.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    held = both.select("pivot", "doc_id", "text", "pivot_text").mapInArrow(linked, "pivot long, doc_id long, linked boolean")
+    held = stored(held.groupBy("pivot", "doc_id").agg(F.max("linked").alias("linked")).join(groups, ["pivot", "doc_id"]), "pivot-links")
+    parts = [F.ceil(F.count_if(c) / PART).alias(name) for c, name in ((F.col("near"), "nears"), (~F.col("linked"), "opens"))]
+    # Groups whose members all hold on to the pivot are done.
+    rest = held.join(held.groupBy("pivot").agg(*parts).where("opens > 0"), "pivot")
+    near = rest.where("near").select("pivot", "doc_id", F.expr("pmod(hash(doc_id), nears)").alias("a"), F.explode(F.expr("sequence(0L, opens - 1)")).alias("b"))
+    others = rest.where("not linked").select("pivot", "doc_id", F.explode(F.expr("sequence(0L, nears - 1)")).alias("a"), F.expr("pmod(hash(doc_id), opens)").alias("b"))
+    cells = near.unionByName(others).select(F.xxhash64("pivot", "a", "b").alias("cell"), "doc_id").distinct()
+    found = _links(cells.join(texts, "doc_id").select("cell", "doc_id", "text"), _confirmed(width, percent))
+    return held.where("linked and doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).unionByName(found)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more between their shingle sets.
 
@@ -199,7 +249,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     over links, the document's own included), one row per input row.  A document
     with fewer than ``width`` words has its whole sequence as its one shingle.
     Null, empty and blank texts have no set and no links.  Rows without an id get
-    no links and a null component.  Other columns are ignored.
+    no links and a null component.  Long texts are compared whole; an empty table gives
+    no rows; other columns are ignored.
     """
     threshold = percent / 100
     rows = stored(sketches(docs, id_col, text_col, width, threshold), "sketches")
@@ -212,21 +263,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signatures = classes.select(F.col("first_id").alias("doc_id"), "signature")
 
     members = stored(classes.select(F.explode("nodes").alias("node"), F.col("first_id").alias("doc_id")), "nodes")
-    small = None
-    for depth in range(MAX_DEPTH):
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    small = groups = None
+    while True:
+        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot")).where("size > 1")
         shared = stored(members.join(sizes, "node"), "nodes")
         leaves = shared.where(F.col("size") <= NODE_LIMIT).select("node", "doc_id")
         small = leaves if small is None else small.unionByName(leaves)
         large = shared.where(F.col("size") > NODE_LIMIT)
         if large.isEmpty():
             break
-        if depth == MAX_DEPTH - 1:
-            # Documents still together share nearly all tokens; each tree deals them out to other parts.
-            part = F.xxhash64("node", "doc_id") % F.ceil(F.col("size") / (NODE_LIMIT // 2))
-            small = small.unionByName(large.select(F.xxhash64("node", part).alias("node"), "doc_id"))
-            break
-        wide = large.select("node", "doc_id").join(signatures, "doc_id").select("node", "doc_id", "signature")
+        # A group meets its pivot once, however many nodes it is in.
+        held = large.select("pivot", "doc_id").distinct().join(signatures, "doc_id")
+        held = held.join(signatures.toDF("pivot", "pivot_signature"), "pivot").select("pivot", "doc_id", "signature", "pivot_signature")
+        near = stored(held.mapInArrow(lambda b: _near_pivot(b, threshold), "pivot long, doc_id long, near boolean"), "near-pivots")
+        groups = near if groups is None else groups.unionByName(near)
+        left = large.join(near.where("near"), ["pivot", "doc_id"], "left_anti")
+        wide = left.join(signatures, "doc_id").select("node", "doc_id", "signature")
         members = stored(wide.mapInArrow(lambda b: _branch(b, threshold), "node long, doc_id long").distinct(), "nodes")
 
     proposed = _links(small.join(signatures, "doc_id").select("node", "doc_id", "signature"), _alike(threshold))
@@ -237,8 +289,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodewise = clusters.where(F.col("members") > CLUSTER_LIMIT).join(small.distinct(), "doc_id").select("doc_id", F.col("node").alias("block"))
     blocks = clusters.where(F.col("members") <= CLUSTER_LIMIT).select("doc_id", F.col("root").alias("block")).unionByName(nodewise)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
-    texts = texts.join(blocks.hint("shuffle_hash"), "doc_id").select("block", "doc_id", "text")
-    linked = connected_components(_links(texts, _confirmed(width, percent)))
+    links = _links(texts.join(blocks.hint("shuffle_hash"), "doc_id").select("block", "doc_id", "text"), _confirmed(width, percent))
+    if groups is not None:
+        links = links.unionByName(_pivot_links(groups, texts, width, percent))
+    linked = connected_components(links)
 
     classes = classes.select("words_key", "first_id").join(linked.withColumnRenamed("id", "first_id"), "first_id", "left")
     classes = classes.select("words_key", F.coalesce("root", "first_id").alias("root"))
