@@ -289,7 +289,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodewise = clusters.where(F.col("members") > CLUSTER_LIMIT).join(small.distinct(), "doc_id").select("doc_id", F.col("node").alias("block"))
     blocks = clusters.where(F.col("members") <= CLUSTER_LIMIT).select("doc_id", F.col("root").alias("block")).unionByName(nodewise)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("text is not null")
-    links = _links(texts.join(blocks.hint("shuffle_hash"), "doc_id").select("block", "doc_id", "text"), _confirmed(width, percent))
+    # All texts are dealt out once; what follows takes those with a partner in sight.
+    wanted = blocks.select("doc_id") if groups is None else blocks.select("doc_id").unionByName(groups.select("doc_id"))
+    texts = stored(texts.join(wanted.distinct().hint("shuffle_hash"), "doc_id"), "compared-texts")
+    links = _links(texts.join(blocks, "doc_id").select("block", "doc_id", "text"), _confirmed(width, percent))
     if groups is not None:
         links = links.unionByName(_pivot_links(groups, texts, width, percent))
     linked = connected_components(links)
