@@ -6,9 +6,10 @@ from collections import Counter
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tests.llm.data import documents, words
-from tunestar.llm import chat, decontamination, html_text, licenses, line_dedup, near_duplicates, personal_data, quality_rules, sentencepieces
+from tunestar.llm import chat, decontamination, html_text, licenses, line_dedup, near_duplicates, personal_data, quality_classifier, quality_rules, sentencepieces
 from tunestar.llm.jobs import model_file
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -278,3 +279,30 @@ def test_main_text_in_wrappers_named_after_their_layout():
     assert text(f"{story}<div class='sidebar'><article>Teaser</article></div>{comments}") == "Story"
     assert text(f"<div><p>Story</p></div>{comments}") == "Story"
     assert text("<aside><article>Teaser</article></aside>") == ""
+
+
+def test_articles_survive_copies_and_class_names(spark):
+    """Copies of one page under several addresses, titles in their own header, and boards for notices."""
+    story = "<article><h1>Head</h1><div class='text'><p>The story</p><div><p>goes on</p></div></div></article>"
+    site = [(i, f"http://h.example/p?ref={i}", f"<body><div class='top'>Top</div>{story}</body>") for i in range(10)]
+    site += [(i, f"http://d.example/p?ref={i}", "<body><div class='text'><p>One page</p></div></body>") for i in range(20, 30)]
+    site += [(40, None, "<article><header class='entry-header'><h1>Title</h1></header><div class='notice-board'>All</div><div class='site-notice'>No</div></article>")]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(site, "page_id long, url string, html string")).collect()}
+    assert all(got[i].endswith("Head The story goes on") for i in range(10))
+    assert all(got[i] == "One page" for i in range(20, 30)) and got[40] == "Title All"
+    assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_classifier_without_bad_examples(spark):
+    """Good texts of words, bad ones of repeated marks; only some good ones are labelled."""
+    rows = [(i, " ".join(words(60 + i % 50, i)) if i % 10 < 6 else "| # " * (20 + i % 30)) for i in range(2000)]
+    docs = spark.createDataFrame([*rows, (5000, None), (5001, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 2000, 2) if i % 10 < 6], "doc_id long, quality int")
+    found = {r.doc_id: r.score for r in quality_classifier.scores(docs, quality_classifier.fit(docs, labels, F.lit(True))).collect()}
+    assert sum((found[i] >= 0.7) == (i % 10 < 6) for i in range(2000)) > 1950 and all(0 <= s <= 1 for s in found.values()) and len(found) == 2002
+    x = quality_classifier.features([t for _, t in rows])
+    good = [i % 10 < 6 for i in range(2000)]
+    assert 0.55 < quality_classifier.class_prior(x[good], x) < 0.7
+    nothing = quality_classifier.fit(docs, labels.where("false"), F.lit(True))
+    assert {r.score for r in quality_classifier.scores(docs, nothing).collect()} == {0.5}
+    assert quality_classifier.scores(docs.where("false"), quality_classifier.fit(docs.where("false"), labels, F.lit(True))).count() == 0

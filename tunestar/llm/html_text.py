@@ -12,8 +12,9 @@ Elements that name their own purpose need no statistics: ``article`` and ``main`
 hold text; ``nav``, ``footer``, ``aside``, forms and elements whose class speaks of
 adverts, notices, menus or comments do not.  As layout wrappers have such classes too
 (``has-sidebar``), an ``article`` or ``main`` in an element that only its class marks
-still holds text, unless the page has an article outside of it.  Hosts with few pages tell too little and
-keep their undecided branches.
+still holds text, unless the page has an article outside of it.  Statistics don't decide about texts in
+an ``article`` or ``main``, nor does a class there that only begins with the name of a layout
+place (``notice-board``).  Hosts with few different pages tell too little and keep their undecided branches.
 """
 
 from __future__ import annotations
@@ -36,6 +37,11 @@ NOISE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|menu|nav\w*|breadcrumbs?|"
     r"header|footer|comments?|replies|share|social|related|widget)(?:$|[\s_-])"
 )
+#: Inside an article, places of a layout count only where they end a class; an article's header holds its title.
+ARTICLE_NOISE = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|newsletter|subscribe|breadcrumbs?|comments?|replies|share|social|related|widget)(?:$|[\s_-])"
+    r"|(?:^|[\s_-])(?:banner|notice|sidebar|menu|nav\w*|footer)(?:$|\s)"
+)
 #: Of these, words for places where an article is a comment or a link to another page.
 REPLY_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|related)(?:$|[\s_-])")
 MAIN_TAGS = {"article", "main"}
@@ -96,7 +102,7 @@ class _Page(HTMLParser):
             self.layouts.setdefault(path, []).append(tag)
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         named_tag = named_tag or tag in NOISE_TAGS or tag == "header" and not main
-        by_class = tag in BLOCKS and tag not in MAIN_TAGS | {"body", "html"} and bool(NOISE_WORDS.search(named))
+        by_class = tag in BLOCKS and tag not in MAIN_TAGS | {"body", "html"} and bool((ARTICLE_NOISE if main else NOISE_WORDS).search(named))
         if by_class:
             replies = bool(REPLY_WORDS.search(named))
             depth = depth[0] + replies, depth[1] + (not replies)
@@ -104,10 +110,10 @@ class _Page(HTMLParser):
             depth = 0, 0
         noise = named_tag or by_class or noise and tag not in MAIN_TAGS
         main = main or tag in MAIN_TAGS
-        if tag in CONTAINERS and not noise:
-            path = f"{path}>{tag}.{'.'.join(sorted(named.split()))}"
-        elif tag in MAIN_TAGS:
+        if main:
             path = ""
+        elif tag in CONTAINERS and not noise:
+            path = f"{path}>{tag}.{'.'.join(sorted(named.split()))}"
         self.open.append((tag, noise, main, path, named_tag, depth))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -143,7 +149,7 @@ def _key(path: str, text: str) -> int:
     return int.from_bytes(hashlib.blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-_CONTENTS = pa.schema([("host", pa.string()), ("node", pa.int64()), ("is_layout", pa.bool_()), ("content", pa.int64())])
+_CONTENTS = pa.schema([("host", pa.string()), ("page", pa.int64()), ("node", pa.int64()), ("is_layout", pa.bool_()), ("content", pa.int64())])
 
 
 def unimportant_texts(pages: DataFrame) -> DataFrame:
@@ -152,7 +158,8 @@ def unimportant_texts(pages: DataFrame) -> DataFrame:
     A text that stands on every page adds nothing, one that stands on a single page adds
     its full weight: with a text on k of m pages, its entropy is log(k) / log(m).  A node
     that has the same layout on all its pages is as important as its texts.  The more
-    layouts it has, the more their own entropy counts.
+    layouts it has, the more their own entropy counts.  Pages with the same texts, such as one
+    page under several addresses, count once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,12 +169,14 @@ def unimportant_texts(pages: DataFrame) -> DataFrame:
                 page = _parsed(html or "")
                 found = {(path, False, _key(path, text)) for path, text in page.blocks if path}
                 found |= {(path, True, _key(path, " ".join(page.layouts.get(path, ())))) for path, _, _ in found}
-                rows += [{"host": host, "node": _key(path, ""), "is_layout": layout, "content": content} for path, layout, content in found]
+                whole = _key("", "\n".join(text for _, text in page.blocks))
+                rows += [{"host": host, "page": whole, "node": _key(path, ""), "is_layout": layout, "content": content} for path, layout, content in found]
             yield pa.RecordBatch.from_pylist(rows, schema=_CONTENTS)
 
-    contents = pages.select("host", "html").mapInArrow(run, "host string, node long, is_layout boolean, content long")
+    contents = pages.select("host", "html").mapInArrow(run, "host string, page long, node long, is_layout boolean, content long").distinct()
+    contents = stored(contents, "page-contents")
     counted = contents.groupBy("host", "node", "is_layout", "content").agg(F.count("*").alias("k"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("m")).where(F.col("m") >= MIN_PAGES)
+    sizes = contents.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("m")).where(F.col("m") >= MIN_PAGES)
     weight, layout, text = 1 - F.ln("k") / F.ln("m"), F.when(F.col("is_layout"), F.col("k")), F.when(~F.col("is_layout"), F.col("k"))
     nodes = counted.join(sizes, "host").groupBy("host", "node").agg(
         F.sum(layout).alias("n"),
@@ -186,8 +195,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """The main text of each page of ``page_id``, ``url`` and ``html``, one row per row.
 
     Blocks are in page order, joined by one blank, with single blanks inside.  Null and
-    empty pages have an empty text.  Pages without a url are one host.  Other columns
-    are left out.
+    empty pages have an empty text.  Pages without a url are one host.  Repeated rows have
+    equal texts; long pages are read whole; an empty table gives no rows; other columns are left out.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", host.alias("host"), "html")

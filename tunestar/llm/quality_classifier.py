@@ -3,6 +3,10 @@
 Bad examples are not needed: the loss over bad text is that over all unlabelled text
 less the part that good text has in it, by the class prior.  That difference is kept
 from falling below zero, which would reward learning the examples by heart.
+
+The prior itself is estimated from the same two lists.  A first model tells good examples from
+unlabelled text.  Where it is surest, nearly all unlabelled texts are good ones, so the share of
+unlabelled texts found there, over the share of good examples found there, comes close to the prior.
 """
 
 from __future__ import annotations
@@ -45,7 +49,8 @@ def features(texts: list[str]) -> np.ndarray:
 class Model:
     """One hidden layer over standardised features."""
 
-    def __init__(self, good: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int = 24, rounds: int = 1500) -> None:
+    def __init__(self, good: np.ndarray, unlabelled: np.ndarray, prior: float | None, hidden: int = 24, rounds: int = 1500) -> None:
+        """Without a ``prior``, all unlabelled texts count as bad."""
         self.mean, self.scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
         random = np.random.default_rng(5)
         self.parts = [random.normal(0, 0.3, (good.shape[1], hidden)), np.zeros(hidden), random.normal(0, 0.3, hidden), np.zeros(1)]
@@ -57,9 +62,10 @@ class Model:
             hp, sp = self._forward(p)
             hu, su = self._forward(u)
             # Sigmoid loss: a good text costs 1 - score, a bad one costs score.
-            bad = su.mean() - prior * sp.mean()
             slope_p, slope_u = sp * (1 - sp) / len(p), su * (1 - su) / len(u)
-            if bad >= 0:
+            if prior is None:
+                steps = self._slopes(p, hp, -slope_p), self._slopes(u, hu, slope_u)
+            elif su.mean() >= prior * sp.mean():
                 steps = self._slopes(p, hp, -2 * prior * slope_p), self._slopes(u, hu, slope_u)
             else:
                 steps = self._slopes(p, hp, prior * slope_p), self._slopes(u, hu, -slope_u)
@@ -84,17 +90,37 @@ class Model:
         return self._forward(self._standard(x))[1]
 
 
-def fit(docs: DataFrame, labels: DataFrame, training: Column, sample: int = SAMPLE) -> Model:
-    """Learn from the ``doc_id`` and ``text`` of ``docs`` and the ``quality`` (1: good) of ``labels``.
+class Undecided:
+    """Stands in for a model where there is nothing to learn from."""
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        return np.full(len(x), 0.5)
+
+
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good texts among the unlabelled ones.
+
+    The threshold is the one with the smallest upper bound for the share, so that it doesn't rest on a few texts.
+    The model is fitted to one half of each list and applied to the other.
+    """
+    first = Model(good[::2], unlabelled[::2], None, rounds=500)
+    p, u = np.sort(first.score(good[1::2])), np.sort(first.score(unlabelled[1::2]))
+    at = np.unique(p)
+    above_p, above_u = 1 - np.searchsorted(p, at) / len(p), 1 - np.searchsorted(u, at) / len(u)
+    doubt = np.sqrt(np.log(40) / 2) * (1 / np.sqrt(len(p)) + 1 / np.sqrt(len(u)))
+    best = np.argmin((above_u + doubt) / above_p)
+    return float(min(1.0, above_u[best] / above_p[best]))
+
+
+def fit(docs: DataFrame, labels: DataFrame, training: Column, sample: int = SAMPLE) -> Model | Undecided:
+    """Learn from the ``doc_id`` and ``text`` of ``docs`` and the rows of ``labels`` with ``quality`` 1 (good).
 
     Only rows where ``training`` (a condition on ``doc_id``) holds are used, at most
-    ``sample`` good examples and as many unlabelled texts, chosen by a hash of the id.
-    The prior is the share of good ones among the labelled rows.  Null texts are empty.
+    ``sample`` good examples and as many unlabelled texts, chosen by a hash of the id.  Labels of bad
+    texts are not used.  Null texts are empty, long ones are read whole, repeated rows count each time.  With fewer
+    than two texts of either kind every score is 0.5.
     """
     known = labels.select("doc_id", "quality").where(training & F.col("quality").isNotNull()).distinct()
-    prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    if not prior:
-        raise ValueError("no good examples to learn from")
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     good = known.where("quality = 1").select("doc_id", F.lit(True).alias("good")).orderBy(*order).limit(sample)
     other = docs.select("doc_id").where(training).distinct().select("doc_id", F.lit(False).alias("good")).orderBy(F.xxhash64(F.lit(1), "doc_id"), "doc_id").limit(sample)
@@ -107,11 +133,14 @@ def fit(docs: DataFrame, labels: DataFrame, training: Column, sample: int = SAMP
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(x.tolist(), pa.list_(pa.float64()))], ["good", "x"])
 
     rows = chosen.mapInArrow(run, "good boolean, x array<double>").toArrow()
-    marks, x = np.array(rows["good"].to_pylist(), bool), np.array(rows["x"].to_pylist())
+    marks, x = np.array(rows["good"].to_pylist(), bool), np.array(rows["x"].to_pylist()).reshape(-1, 16)
+    if min(marks.sum(), (~marks).sum()) < 2:
+        return Undecided()
     # Rows arrive in any order; sorting makes the fit repeatable.
     by_value = np.lexsort(x.T)
     marks, x = marks[by_value], x[by_value]
-    return Model(x[marks], x[~marks], min(0.98, prior))
+    # In the order of values every second row is like those next to it, so both halves are alike.
+    return Model(x[marks], x[~marks], class_prior(x[marks], x[~marks]))
 
 
 def scores(docs: DataFrame, model: Model) -> DataFrame:

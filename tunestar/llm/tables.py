@@ -1,23 +1,14 @@
-"""Readers and written intermediate tables shared by the text operators."""
+"""Readers of text tables, and written intermediate tables, shared by the text operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunestar.session import scratch_path
+from tunestar.session import stored
 from tunestar.sources.tables import read_table
 
+__all__ = ["documents", "read_table", "stored"]
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back.
-
-    The result no longer depends on the stages that made it, so a lost executor
-    costs the current stage only.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
