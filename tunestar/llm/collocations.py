@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tunestar.llm.tables import stored
 
-SHARD = 1 << 23
+SHARD = 1 << 22
 _SLOT_BITS = 27
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: A-Z become a-z, a tab becomes a blank, and all that ends a piece becomes a line feed.
@@ -223,7 +223,10 @@ def collocations(
     spans = phrases.where("words > 2").select("lang", "n", "parts", starts).select("lang", "n", "parts", "start", F.explode(F.expr("sequence(2, least(size(parts) - 1, size(parts) - start + 1))")).alias("length"))
     longer = spans.groupBy("lang", F.array_join(F.slice("parts", F.col("start"), F.col("length")), " ").alias("phrase")).agg(F.max("n").alias("most"))
     kept = lowest.join(longer, ["lang", "phrase"], "left").where(~F.coalesce(100 * F.col("most") >= contained * F.col("a"), F.lit(False)))
-    order = Window.partitionBy("lang").orderBy(F.col("best.score").desc(), F.col("a").desc(), "phrase")
-    top = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
+    order = (F.col("best.score").desc(), F.col("a").desc(), "phrase")
+    # Groups of phrases narrow a language down before one task ranks it.
+    part = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(64))).orderBy(*order)
+    kept = kept.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= k)
+    top = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= k)
     totals = counts.where("words = 0").select("lang", F.col("n").alias("all_words"))
     return top.join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "best.l", "best.r", F.col("all_words").alias("n"), "best.score")
