@@ -127,3 +127,13 @@ def test_insert_matches_columns_by_position(spark):
     wh.insert("users", spark.range(1).select(F.lit(7).alias("z"), *[F.lit(f"v{i}").alias(f"a{i}") for i in range(1, len(columns))]))
     row = wh.table("users").first()
     assert tuple(row) == (7, *[f"v{i}" for i in range(1, len(columns))])
+
+
+def test_incomplete_tables_are_named_and_not_written(spark, small):
+    events, catalog = _inputs(spark, small)
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "t-wh"))
+    artists = star.build_artists(catalog)
+    broken = artists.unionByName(artists.limit(3).withColumn("name", F.lit(None).cast("string")))
+    counts = pipeline.insert_complete(wh, {"users": star.build_users(events), "artists": broken}).collect()
+    assert {(r.table_name, r.column_name): r.null_rows for r in counts} == {("users", "user_id"): 0, ("artists", "artist_id"): 0, ("artists", "name"): 3}
+    assert wh.row_count("artists") == 0 and wh.row_count("users") == star.build_users(events).count()

@@ -37,7 +37,7 @@ from tunestar.plans import (
     songs,
 )
 from tunestar.plans.warehouse import Warehouse, enforce_required
-from tunestar.schemas import LOAD_TABLES, STAR_TABLES, USERS_CURRENT, WAREHOUSE_TABLES
+from tunestar.schemas import LOAD_TABLES, USERS_CURRENT, WAREHOUSE_TABLES
 from tunestar.session import scratch_path
 from tunestar.sources import loaders, tables
 
@@ -265,11 +265,9 @@ def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert every star table, which fails on a NULL in a required column, and count NULLs in what is stored."""
-    events, catalog = _star_inputs(spark, data_dir)
+    """NULLs in the required columns of what is bound for each star table; complete tables are inserted."""
     wh = pipeline.open_warehouse(spark, scratch_path(spark, "warehouse"))
-    pipeline.populate_star(wh, events, catalog)
-    return quality.required_null_counts({name: wh.table(name) for name in STAR_TABLES})
+    return pipeline.insert_complete(wh, _built_star(spark, data_dir))
 
 
 def unmatched_play_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from tunestar.operators import star
+from tunestar.plans import quality
 from tunestar.plans.warehouse import Batch, Warehouse
 from tunestar.schemas import LOAD_TABLES, STAR_TABLES, WAREHOUSE_TABLES
 from tunestar.sources import loaders
@@ -153,6 +154,19 @@ def populate_star(
     )
 
 
+def insert_complete(wh: Warehouse, builds: dict[str, DataFrame]) -> DataFrame:
+    """Insert each star table's rows unless a required column holds NULL; such a table is not written at all.
+
+    Returns (table_name, column_name, null_rows) for every required column.
+    """
+    counts = quality.required_null_counts(builds).collect()
+    broken = {r["table_name"] for r in counts if r["null_rows"]}
+    for name, rows in builds.items():
+        if name not in broken:
+            wh.append(name, rows, "songplay_id" if name == "songplays" else None)
+    return wh.spark.createDataFrame(counts, "table_name string, column_name string, null_rows bigint")
+
+
 def row_count_summary(wh: Warehouse) -> DataFrame:
     """Row counts of the seven warehouse tables, repeated rows included."""
     return wh.row_counts(SEVEN_TABLES)

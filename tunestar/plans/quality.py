@@ -203,10 +203,10 @@ def audit_duplicate_keys(star_tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def required_null_counts(star_tables: dict[str, DataFrame]) -> DataFrame:
-    """NULL count of every required column of every star table."""
+    """NULL count of every required column of the given star tables."""
     out = None
-    for table, cols in REQUIRED_COLUMNS.items():
-        df = star_tables[table]
+    for table, df in star_tables.items():
+        cols = REQUIRED_COLUMNS[table]
         pairs = ", ".join(f"'{table}', '{c}', `{c}`" for c in cols)
         counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).selectExpr(
             f"stack({len(cols)}, {pairs}) AS (table_name, column_name, null_rows)"
