@@ -18,6 +18,7 @@ from tunestar.operators import star
 from tunestar.plans import (
     activity,
     approximate,
+    audience,
     blocks,
     daily_usage,
     dimensions,
@@ -31,15 +32,18 @@ from tunestar.plans import (
     published,
     quality,
     reconcile,
+    recovery,
     reports,
     sessions,
     similarity,
     songs,
+    unique_star,
 )
 from tunestar.plans.warehouse import Warehouse, enforce_required
 from tunestar.schemas import LOAD_TABLES, USERS_CURRENT, WAREHOUSE_TABLES
 from tunestar.session import scratch_path
 from tunestar.sources import loaders, tables
+from tunestar.sources.json_objects import json_paths
 
 
 def _star_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -275,6 +279,44 @@ def unmatched_play_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_play_reasons(events, catalog)
 
 
+def catalog_match_by_reason_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, catalog = _star_inputs(spark, data_dir)
+    return quality.catalog_match_by_reason_daily(events, catalog)
+
+
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.artist_payout_shares(_fact(spark, data_dir))
+
+
+def session_funnel_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.session_funnel_by_platform(tables.play_log(spark, data_dir))
+
+
+def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.usage_cube(_fact(spark, data_dir))
+
+
+def load_unique_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star schema loaded with one row for each key, and each play with its names."""
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "unique-star"))
+    unique_star.load_unique_star(wh, *_star_inputs(spark, data_dir))
+    return unique_star.play_details(wh)
+
+
+def recover_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines loaded, then the whole events in bad lines added to the staged log."""
+    wh = pipeline.open_warehouse(spark, scratch_path(spark, "recovery"))
+    pipeline.load_event_lines(wh, tables.log_lines(spark, data_dir))
+    return recovery.recover_quarantined_lines(wh)
+
+
+def discover_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths and kinds of value in the raw log lines and catalog files."""
+    lines = tables.log_lines(spark, data_dir).select(F.lit("log_lines").alias("source"), F.col("line").alias("text"))
+    files = tables.catalog_files(spark, data_dir).select(F.lit("catalog_files").alias("source"), F.col("body").alias("text"))
+    return json_paths(loaders.spread(lines).unionByName(loaders.spread(files)))
+
+
 def canonical_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return songs.canonical_songs(tables.song_catalog(spark, data_dir))
 

@@ -11,6 +11,7 @@ doubled staging.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -47,14 +48,15 @@ def reset_warehouse(wh: Warehouse) -> DataFrame:
 # -- loading raw JSON ---------------------------------------------------------
 
 def load_event_lines(
-    wh: Warehouse, lines: DataFrame, strict: bool = False, run: str | None = None, step: str | None = None
+    wh: Warehouse, lines: DataFrame, strict: bool = False, run: str | None = None, step: str | None = None,
+    paths: list[str] | None = None,
 ) -> list[Batch]:
     """Append good event lines to staging_events and bad ones to event_quarantine.
 
     With ``strict`` any bad line fails the load inside its own write and
-    nothing is committed.
+    nothing is committed.  ``paths`` gives the JSON path of each event column, in order.
     """
-    parsed = loaders.parse_event_lines(lines)
+    parsed = loaders.parse_event_lines(lines, paths)
     if strict:
         batches = [wh.write_batch("staging_events", loaders.good_events(fail_on_bad(parsed, "event line")))]
     else:
@@ -180,20 +182,22 @@ def run_etl(
     run: str | None = None,
     strict: bool = False,
     stop_after: str | None = None,
+    event_paths: list[str] | None = None,
 ) -> DataFrame:
     """The whole load: event log files, then catalog files, then the five star inserts.
 
     Bad lines and files are quarantined (or, with ``strict``, fail their load).
     The first failure stops the run and is raised; committed steps stay.  Run
     again with the same ``run`` name to resume after the last committed step;
-    without a name every run is a new one and appends.
+    without a name every run is a new one and appends.  ``event_paths`` gives the
+    JSON path of each event column, in order, for logs of another shape.
     Returns the seven table row counts.
     """
     wh = open_warehouse(spark, warehouse_root)
     run = run or uuid.uuid4().hex
     done = wh.committed_steps(run)
     if "staging_events" not in done:
-        load_event_lines(wh, loaders.read_log_lines(spark, log_folder), strict, run, "staging_events")
+        load_event_lines(wh, loaders.read_log_lines(spark, log_folder), strict, run, "staging_events", event_paths)
         if stop_after == "staging_events":
             raise StopRequested("staging_events")
     if "staging_songs" not in done:
@@ -202,3 +206,21 @@ def run_etl(
             raise StopRequested("staging_songs")
     populate_star(wh, wh.table("staging_events"), wh.table("staging_songs"), run, stop_after)
     return row_count_summary(wh)
+
+
+def _read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(path, wholetext=True).first()[0])
+
+
+def run_etl_from_config(spark: SparkSession, config: str, warehouse_root: str, run: str | None = None) -> DataFrame:
+    """:func:`run_etl` with its inputs named by a JSON file.
+
+    The file holds ``log_data`` and ``song_data`` (folders) and ``log_jsonpaths``, a JSON file whose list
+    ``jsonpaths`` has the path of each event column, in order.  A list of another length fails the run
+    before anything is written.
+    """
+    settings = _read_json(spark, config)
+    paths = _read_json(spark, settings["log_jsonpaths"])["jsonpaths"]
+    if len(paths) != len(loaders.EVENT_COLUMNS):
+        raise ValueError(f"{len(paths)} JSON paths for {len(loaders.EVENT_COLUMNS)} event columns")
+    return run_etl(spark, settings["log_data"], settings["song_data"], warehouse_root, run, event_paths=paths)

@@ -215,11 +215,10 @@ def required_null_counts(star_tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def unmatched_play_reasons(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Why plays found no exact catalog record, per reason: plays and distinct (song, artist) pairs.
+def _unmatched_plays(events: DataFrame, catalog: DataFrame, *keys: Column) -> DataFrame:
+    """Plays without an exact catalog record, counted (``n``) by song, artist, length and ``keys``, with their ``reason``.
 
-    Unmatched plays are first counted per distinct (song, artist, length), so
-    the normalizing UDF and the reason joins touch each distinct key once.
+    Counting comes first, so the normalizing UDF and the reason joins touch each distinct key once.
     """
     exact = catalog.select(
         F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")
@@ -227,7 +226,7 @@ def unmatched_play_reasons(events: DataFrame, catalog: DataFrame) -> DataFrame:
     unmatched = (
         plays_of(events)
         .join(exact, ["song", "artist", "length"], "left_anti")
-        .groupBy("song", "artist", "length")
+        .groupBy("song", "artist", "length", *keys)
         .agg(F.count(F.lit(1)).alias("n"))
     )
     names = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist")).distinct()
@@ -249,11 +248,23 @@ def unmatched_play_reasons(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.col("_names"), "text_and_duration_mismatch")
         .otherwise("not_in_catalog")
     )
-    return u.groupBy(reason.alias("reason")).agg(
+    return u.withColumn("reason", reason)
+
+
+def unmatched_play_reasons(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Why plays found no exact catalog record, per reason: plays and distinct (song, artist) pairs."""
+    return _unmatched_plays(events, catalog).groupBy("reason").agg(
         F.sum("n").alias("plays"), F.count_distinct(F.struct("song", "artist")).alias("distinct_songs")
     )
 
 
+def catalog_match_by_reason_daily(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Unmatched plays per UTC day and reason, beside all plays of the day: shows when catalog deliveries got worse."""
+    day = utc_day("ts").alias("day")
+    reasons = _unmatched_plays(events, catalog, day).groupBy("day", "reason").agg(F.sum("n").alias("plays"))
+    return reasons.join(plays_of(events).groupBy(day).agg(F.count("*").alias("day_plays")), "day")
+
+
 def plays_of(events: DataFrame) -> DataFrame:
     return events.where(is_play())
 
@@ -280,6 +291,28 @@ r AS (
 SELECT reason, COUNT(*) AS plays, COUNT(DISTINCT (song, artist)) AS distinct_songs FROM r GROUP BY reason
 """
 
+CATALOG_MATCH_BY_REASON_DAILY_SQL = r"""
+WITH p AS (SELECT song, artist, length, CAST(make_timestamp(ts * 1000) AS DATE) AS day FROM play_log WHERE page = 'NextSong' AND userId IS NOT NULL),
+u AS (SELECT * FROM p WHERE NOT EXISTS (
+        SELECT 1 FROM song_catalog c WHERE c.title = p.song AND c.artist_name = p.artist AND c.duration = p.length)),
+cat AS (SELECT lower(regexp_replace(nfc_normalize(title), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS nt,
+               lower(regexp_replace(nfc_normalize(artist_name), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS na,
+               title, artist_name, duration FROM song_catalog),
+r AS (
+  SELECT u.day,
+    CASE WHEN u.song IS NULL OR u.artist IS NULL THEN 'not_in_catalog'
+         WHEN EXISTS (SELECT 1 FROM cat WHERE cat.title = u.song AND cat.artist_name = u.artist) THEN 'duration_mismatch'
+         WHEN EXISTS (SELECT 1 FROM cat WHERE cat.nt = lower(regexp_replace(nfc_normalize(u.song), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'))
+                        AND cat.na = lower(regexp_replace(nfc_normalize(u.artist), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'))
+                        AND cat.duration = u.length) THEN 'text_mismatch'
+         WHEN EXISTS (SELECT 1 FROM cat WHERE cat.nt = lower(regexp_replace(nfc_normalize(u.song), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'))
+                        AND cat.na = lower(regexp_replace(nfc_normalize(u.artist), '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'))) THEN 'text_and_duration_mismatch'
+         ELSE 'not_in_catalog' END AS reason
+  FROM u
+)
+SELECT day, reason, COUNT(*) AS plays, (SELECT COUNT(*) FROM p WHERE p.day = r.day) AS day_plays FROM r GROUP BY day, reason
+"""
+
 
 REFERENTIAL_INTEGRITY_CHECK_SQL = STAR_CTES + """
 , users AS (SELECT DISTINCT userId AS user_id, firstName, lastName, gender, level FROM plays)
