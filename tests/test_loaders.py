@@ -201,3 +201,16 @@ def test_fractions_and_names_are_no_integers(spark, value):
 @pytest.mark.parametrize("value", ['"12d"', '"NaN"', '"Infinity"'])
 def test_names_are_no_lengths(spark, value):
     assert _one(spark, f'{{{BASE}, "length": {value}}}', "length") == (None, "bad_length")
+
+
+def test_packed_catalog_gives_the_rows_of_its_files(spark, tmp_path):
+    bodies = {"a/1.json": '{\n  "song_id": "SO1"\n}', "b/2.json": "{bad"}
+    for path, body in bodies.items():
+        (tmp_path / "files" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / path).write_text(body)
+    spark.createDataFrame([*bodies.items(), ("b/2.json", "{bad")], "path string, body string").write.parquet(f"{tmp_path}/packed/day=1")
+    plain = loaders.read_catalog_files(spark, f"{tmp_path}/files").collect()
+    packed = loaders.read_catalog_files(spark, f"{tmp_path}/packed", packed=True).collect()
+    # One of the packed files was delivered twice.
+    assert sorted(r.body for r in packed) == sorted([*(r.body for r in plain), "{bad"])
+    assert all(any(r.path.endswith(p.path) and r.body == p.body for r in plain) for p in packed)
