@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from tests.conftest import duck
 from tunestar import jobs
 from tunestar.operators.graph import pagerank
+from tunestar.operators.numbering import numbered
 from tunestar.operators.pairs import pairs_within_groups
 from tunestar.operators.sequences import forward_fill, with_neighbour
 from tunestar.plans import similarity
@@ -104,3 +105,9 @@ def test_similar_listeners_exact(spark, small, cold_limit):
     assert len(g) == len(expected)
     for u, rank, v, s in expected:
         assert g[(u, rank)][0] == v and abs(g[(u, rank)][1] - s) < 1e-9
+
+
+def test_numbered_counts_distinct_keys_in_order_of_their_text(spark):
+    keys = [(i * 37 % 1000,) for i in range(1500)]
+    got = {r["k"]: r["at"] for r in numbered(spark.createDataFrame(keys, "k long").repartition(7), "k", "at").collect()}
+    assert got == {k: at for at, k in enumerate(sorted({k for k, in keys}, key=str))}
