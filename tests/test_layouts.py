@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tunestar import jobs
 from tunestar.operators import star
 from tunestar.plans import dimensions, layouts
-from tunestar.session import scratch_path
+from tunestar.session import configure, scratch_path
 from tunestar.sources import loaders, tables
 
 
@@ -63,3 +63,12 @@ def test_reload_of_a_day_without_plays_empties_it(spark, small):
     assert before.count() > others
     after = layouts.reload_day(events.where("false"), catalog, path, day)
     assert after.count() == others
+
+
+def test_partitioned_write_leaves_no_folder_of_earlier_output(spark, tmp_path):
+    configure(spark)
+    path = f"{tmp_path}/songs"
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "artist string, n int")
+    layouts.write_partitioned(rows, path, ["artist"])
+    layouts.write_partitioned(rows.where("artist = 'b'"), path, ["artist"])
+    assert [tuple(r) for r in layouts.folder_counts(spark, path, "songs").collect()] == [("songs", "artist=b", 1)]
