@@ -214,3 +214,15 @@ def test_packed_catalog_gives_the_rows_of_its_files(spark, tmp_path):
     # One of the packed files was delivered twice.
     assert sorted(r.body for r in packed) == sorted([*(r.body for r in plain), "{bad"])
     assert all(any(r.path.endswith(p.path) and r.body == p.body for r in plain) for p in packed)
+
+
+def test_each_value_is_typed_once(spark):
+    """A type that is looked up again wherever the plan needs it made most of a load's time."""
+    shown = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(shown)
+    spark.conf.set(shown, "1000")
+    try:
+        plan = loaders.parse_event_lines(_events(spark, "{}"))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(shown, before)
+    assert plan.count("schemaOfVariant(") == len(EVENT_FIELDS) + 1
