@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tests.conftest import duck
+from tests.helpers import rows_of
 from tunestar import jobs
 from tunestar.operators.graph import pagerank
 from tunestar.operators.numbering import numbered
@@ -111,3 +112,10 @@ def test_numbered_counts_distinct_keys_in_order_of_their_text(spark):
     keys = [(i * 37 % 1000,) for i in range(1500)]
     got = {r["k"]: r["at"] for r in numbered(spark.createDataFrame(keys, "k long").repartition(7), "k", "at").collect()}
     assert got == {k: at for at, k in enumerate(sorted({k for k, in keys}, key=str))}
+
+
+def test_similar_listeners_do_not_depend_on_blocks(spark, small, monkeypatch):
+    whole = rows_of(similarity.similar_listeners(jobs._fact(spark, small)).collect())
+    monkeypatch.setattr(similarity, "BLOCK", 12)
+    monkeypatch.setattr(similarity, "_STEP", 50)
+    assert rows_of(similarity.similar_listeners(jobs._fact(spark, small)).collect()) == whole
