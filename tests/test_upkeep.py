@@ -110,3 +110,16 @@ def test_rebuilt_tables_hold_one_load(spark, small):
     published.drop_tables(alone, "t_rebuilt")
     published.publish(alone, "t_rebuilt")
     assert set(published.row_counts(spark, "t_rebuilt").values()) == {0}
+
+
+def test_few_erased_ids_do_not_move_all_rows(spark, wh, monkeypatch):
+    wh.append("users", spark.createDataFrame([(i, "a", "b", "F", "free") for i in range(9)], wh.schemas["users"]))
+    plans, write = [], wh.write_changed
+
+    def seen(name, rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return write(name, rows)
+
+    monkeypatch.setattr(wh, "write_changed", seen)
+    erasure.erase_listeners(wh, spark.createDataFrame([(1,)], "user_id long"))
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0]

@@ -24,7 +24,9 @@ def erase_listeners(wh: Warehouse, listeners: DataFrame) -> tuple[DataFrame, lis
     ``rows_after``) and the folders that an earlier run wrote, which the owner of the storage must remove.
     Raw lines set aside in quarantine are not searched.
     """
-    ids = listeners.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    # Kept in memory, their size is known, so that a few ids go to the rows and not all rows to the ids.
+    ids = listeners.where(F.col("user_id").isNotNull()).select("user_id").distinct().persist()
+    ids.count()
     counts, written, replaced = [], [], []
     for name, column in LISTENER_COLUMNS.items():
         if name not in wh.schemas:
@@ -41,5 +43,6 @@ def erase_listeners(wh: Warehouse, listeners: DataFrame) -> tuple[DataFrame, lis
             replaced += [(name, batch) for batch, _ in found]
     if replaced:
         wh.commit(written, replaced=replaced)
+    ids.unpersist()
     left = wh.remove_files(replaced)
     return wh.spark.createDataFrame(counts, "table_name string, rows_before long, rows_erased long, rows_after long"), left
