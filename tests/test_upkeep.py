@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of
 from tunestar import jobs
 from tunestar.operators import star
-from tunestar.plans import activity, daily_usage, erasure, late_catalog, pipeline, published
+from tunestar.plans import activity, daily_usage, erasure, late_catalog, pipeline, published, unique_star
 from tunestar.plans.warehouse import Warehouse
 from tunestar.schemas import USERS_CURRENT, WAREHOUSE_TABLES
 from tunestar.session import scratch_path
@@ -123,3 +123,16 @@ def test_few_erased_ids_do_not_move_all_rows(spark, wh, monkeypatch):
     monkeypatch.setattr(wh, "write_changed", seen)
     erasure.erase_listeners(wh, spark.createDataFrame([(1,)], "user_id long"))
     assert len(plans) == 1 and "BroadcastHashJoin" in plans[0]
+
+
+def test_unique_listeners_need_no_distinct_plays(spark, small, wh, monkeypatch):
+    """Telling repeated plays apart moves whole rows, and the best row of a listener doesn't depend on it."""
+    plans, write = {}, wh.write_batch
+
+    def seen(name, rows, id_column=None):
+        plans[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return write(name, rows, id_column)
+
+    monkeypatch.setattr(wh, "write_batch", seen)
+    unique_star.load_unique_star(wh, tables.play_log(spark, small), tables.song_catalog(spark, small))
+    assert plans["users"].count("Aggregate") == 1

@@ -28,7 +28,8 @@ def load_unique_star(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> No
     matches = catalog.groupBy("title", "artist_name", "duration").agg(ids).select("title", "artist_name", "duration", "ids.*")
     written = {"songplays": wh.write_batch("songplays", star.build_songplays(plays, matches), "songplay_id")}
     builds = {
-        "users": dimensions.best_user_rows(dimensions.user_candidates(plays)).drop("updated_at"),
+        # Repeated plays don't change which row is the best, and telling them apart moves whole rows.
+        "users": dimensions.best_user_rows(dimensions.user_candidates(events)).drop("updated_at"),
         "songs": _one_per_key(star.build_songs(catalog), "song_id"),
         "artists": _one_per_key(star.build_artists(catalog), "artist_id"),
         "time": star.build_time(wh.batch_rows(written["songplays"])),
