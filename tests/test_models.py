@@ -63,3 +63,10 @@ def test_classifier_and_segment_outputs(spark, small):
     assert segments.count() == segments.select("user_id").distinct().count()
     upgrade = jobs.level_upgrade_prediction(spark, small).collect()
     assert all(0.0 <= r["upgrade_probability"] <= 1.0 for r in upgrade)
+
+
+def test_features_are_worked_out_once(spark):
+    """Fitting reads its input several times, and should not count all events again for each."""
+    counts = spark.createDataFrame([(1, 2), (1, 3)], "k long, plays long").groupBy("k").agg(F.sum("plays").alias("plays"))
+    logged = models._logged(counts, ("plays",))
+    assert "Aggregate" not in logged._jdf.queryExecution().optimizedPlan().toString()
