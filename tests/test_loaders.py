@@ -1,13 +1,16 @@
 """The JSON loaders: type rules, framing, and agreement with a plain-Python parser."""
 
+import itertools
 import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from tunestar.schemas import CATALOG_FIELDS, EVENT_FIELDS
 from tunestar.sources import loaders, tables
-from tunestar.sources.json_records import parse_json_records
+from tunestar.sources.json_records import _plain_record, parse_json_records
 
 
 def _events(spark, *lines):
@@ -226,3 +229,22 @@ def test_each_value_is_typed_once(spark):
     finally:
         spark.conf.set(shown, before)
     assert plan.count("schemaOfVariant(") == len(EVENT_FIELDS) + 1
+
+
+def test_plain_records_are_read_in_one_pass_like_all_others(spark):
+    """The same made-up events with keys in column order, which is read as a whole, and in reverse."""
+    fields = [("name", StringType()), ("n", IntegerType()), ("ts", LongType()), ("length", DoubleType())]
+    texts = ['"caf\\u00e9 \\"x\\""', '""', "null"], ["7", "7.0", '"7"', '""'], ["1790000000000.0", "-0", '"12"'], ["0.1", "690.13121", "3"]
+    events = [[f'"{name}": {value}' for (name, _), value in zip(fields, values)] for values in itertools.product(*texts)]
+    plain, turned = (
+        spark.createDataFrame([(i, "{" + ", ".join(e[::step]) + "}") for i, e in enumerate(events)], "i int, t string") for step in (1, -1)
+    )
+    pattern = _plain_record([f"$['{name}']" for name, _ in fields], ["string", "int", "bigint", "double"])[0]
+    assert plain.where(F.col("t").rlike(pattern)).count() == len(events) and not turned.where(F.col("t").rlike(pattern)).count()
+    got, expected = (sorted(parse_json_records(d, "t", fields).drop("t").collect(), key=lambda r: r.i) for d in (plain, turned))
+    assert got == expected and not any(r._reason for r in got)
+
+
+@pytest.mark.parametrize("text", ['{"a": 1, "a": 2}', '{"a": 1,}', '{"a": 1} {}', '{"a": 01}', '{"a": "x"}', '{"a": 1.5}', '{"a": 3000000000}'])
+def test_bad_records_are_never_taken_for_plain_ones(spark, text):
+    assert parse_json_records(spark.createDataFrame([(text,)], "t string"), "t", [("a", IntegerType())]).first()._reason
