@@ -73,6 +73,14 @@ def test_pairs_within_groups_split_cells(spark):
     assert got == exp
 
 
+def test_pagerank_settles_soon_where_two_nodes_pass_scores_around(spark):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 1.0)], "src string, dst string, weight double")
+    got = {r["id"]: r["score"] for r in pagerank(nodes, edges, max_iter=20).collect()}
+    a = 0.135 / 0.2775
+    assert got == pytest.approx({"a": a, "b": 0.05 + 0.85 * a, "c": 0.05}, abs=1e-10)
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = [("a", "b", 2.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 1.0), ("d", "a", 3.0)]
     nodes = spark.createDataFrame([(n,) for n in "abcde"], "id string")
